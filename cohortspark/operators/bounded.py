@@ -41,3 +41,17 @@ def bounded_values(df: DataFrame, column: str, max_rows: int) -> list:
     if len(vals) > max_rows:
         raise TooLargeError(f"{column}: more than {max_rows} values")
     return sorted(r[0] for r in vals if r[0] is not None)
+
+
+def small_table(df: DataFrame, max_rows: int) -> DataFrame:
+    """A copy of a small table as a local relation, after checking its size.
+
+    The rows are fetched once (at most ``max_rows + 1`` of them) and handed
+    back as an in-plan local table: later joins broadcast it for free and no
+    later step scans the source again.  Raises when the table is over its
+    bound.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise TooLargeError(f"more than {max_rows} rows")
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -26,7 +26,7 @@ from cohortspark.config import (
     VITAL_FEATURES, WEIGHT_FEATURE, WINDOW_HOURS,
 )
 from cohortspark.functions.clinical import fahrenheit_to_celsius, hours, hours_between
-from cohortspark.operators.bounded import DICTIONARY_MAX_ROWS, bounded_values, broadcast_if_bounded
+from cohortspark.operators.bounded import DICTIONARY_MAX_ROWS, small_table
 
 ADMISSION_KEYS = ["subject_id", "hadm_id", "admittime"]
 
@@ -45,11 +45,12 @@ def valid_measurements(events: DataFrame, dictionary: DataFrame, drop_errors: bo
     Rows with a NULL hadm_id are dropped.  ``drop_errors`` removes rows with
     error = 1 and keeps error 0 or NULL.
     """
-    ids = bounded_values(dictionary, "itemid", DICTIONARY_MAX_ROWS)
+    dic = small_table(dictionary.select("itemid", "feature", "min", "max"), DICTIONARY_MAX_ROWS)
+    ids = sorted({r.itemid for r in dic.collect() if r.itemid is not None})
     cond = F.col("itemid").isin(ids) & F.col("valuenum").isNotNull() & F.col("hadm_id").isNotNull()
     if drop_errors:
         cond = cond & ~F.col("error").eqNullSafe(1)
-    dic = broadcast_if_bounded(dictionary.select("itemid", "feature", "min", "max"), DICTIONARY_MAX_ROWS)
+    dic = F.broadcast(dic)
     return (
         events.where(cond)
         .select("row_id", "subject_id", "hadm_id", "itemid", "charttime", "valuenum")
@@ -83,9 +84,9 @@ def window_vitals(chartevents: DataFrame, vital_dictionary: DataFrame, admission
 
 def earliest(feature: str) -> Column:
     """Value of the earliest event of one feature, ties to the smaller row_id."""
-    hit = F.col("feature") == feature
-    return F.min_by(
-        F.when(hit, F.col("valuenum")), F.when(hit, F.struct("charttime", "row_id"))
+    hit = f"feature = '{feature}'"
+    return F.expr(
+        f"min_by(CASE WHEN {hit} THEN valuenum END, CASE WHEN {hit} THEN struct(charttime, row_id) END)"
     ).alias(feature)
 
 
@@ -95,11 +96,13 @@ def first_lab_values(labs_in_window: DataFrame) -> DataFrame:
 
 
 def vital_stat_aggregates() -> list[Column]:
-    aggs = []
-    for stat, fn in (("max", F.max), ("min", F.min), ("mean", F.avg)):
-        for f in VITAL_FEATURES:
-            aggs.append(fn(F.when(F.col("feature") == f, F.col("valuenum"))).alias(f"{f}_{stat}"))
-    return aggs
+    """max, min and mean of each vital sign, as ``<feature>_<stat>`` columns."""
+    fns = {"max": "max", "min": "min", "mean": "avg"}
+    return [
+        F.expr(f"{fns[stat]}(CASE WHEN feature = '{f}' THEN valuenum END)").alias(f"{f}_{stat}")
+        for stat in ("max", "min", "mean")
+        for f in VITAL_FEATURES
+    ]
 
 
 def vital_window_stats(vitals_in_window: DataFrame) -> DataFrame:

@@ -92,11 +92,19 @@ def table_path(source: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one table ``<source>/<name>.<fmt>`` (a file or a folder of parts)."""
-    reader = spark.read.format(fmt)
+    """Scan one table ``<source>/<name>.<fmt>`` (a file or a folder of parts).
+
+    The declared schema is handed to the reader, so no file footer is read
+    to infer it, and only the declared columns are ever requested.
+    """
+    reader = spark.read.format(fmt).schema(ddl(name))
     if fmt == "csv":
         reader = reader.options(header=True, multiLine=True, escape='"')
-    return conform(reader.load(table_path(source, name, fmt)), name)
+    df = reader.load(table_path(source, name, fmt))
+    nan_cols = [c for c, _ in SCHEMAS[name] if c in NAN_AS_NULL]
+    if not nan_cols:
+        return df
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in nan_cols})
 
 
 def read_cohort(spark: SparkSession, ids: str | Iterable[int] | DataFrame, fmt: str = "csv") -> DataFrame:
