@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import evaluation as ev
 from cohortspark.operators import sampling
 from cohortspark.operators.cohort import admission_demographics
-from cohortspark.plans.events import feature_table
+from cohortspark.plans.events import feature_table, materialized_feature_table
 from cohortspark.sources.tables import ClinicalTables
 
 
@@ -78,7 +78,7 @@ def interpolate_curves(spark: SparkSession, source: str) -> DataFrame:
 
 def bootstrap_curve_bands(spark: SparkSession, source: str) -> DataFrame:
     """Full-data curves with bootstrap standard-deviation bands (20 replicates of 20 %)."""
-    scored = _scored(spark, source)
+    scored = age_scored(materialized_feature_table(spark, source))
     draws = sampling.bootstrap_resample(scored.select("hadm_id"), "hadm_id")
     return ev.bootstrap_bands(scored, draws)
 

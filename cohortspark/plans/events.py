@@ -169,6 +169,16 @@ def feature_table(spark: SparkSession, source: str) -> DataFrame:
     return build_feature_table(t, t.cohort)
 
 
+def materialized_feature_table(spark: SparkSession, source: str) -> DataFrame:
+    """The feature table computed once and checkpointed to the shared checkpoint folder.
+
+    Jobs that run several actions over the feature table (fits, counts,
+    broadcasts) read it back from there instead of recomputing every event
+    aggregate per action, and its lineage is cut.
+    """
+    return feature_table(spark, source).checkpoint(eager=True)
+
+
 def class_weights_of(features: DataFrame) -> DataFrame:
     """Balanced class weights N / (2 n) and the negative-to-positive ratio per label."""
     total = features.agg(

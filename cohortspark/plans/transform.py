@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from cohortspark.config import MODEL_FEATURES
 from cohortspark.operators import attributions, impute, preparation, scale, text
 from cohortspark.plans.evaluation import stand_in_split
-from cohortspark.plans.events import feature_table
+from cohortspark.plans.events import materialized_feature_table
 
 
 def split_features(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(all rows with split, training rows, test rows) of the feature table."""
-    ft = stand_in_split(feature_table(spark, source))
+    ft = stand_in_split(materialized_feature_table(spark, source))
     return ft, ft.where(F.col("split") == "train"), ft.where(F.col("split") == "test")
 
 
