@@ -116,7 +116,8 @@ def fit(train: DataFrame, family: str, label: str, params: dict | None = None) -
 def predict(fitted: FittedModel, rows: DataFrame, keep: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
     """Class-1 probability and predicted class of each row; rows are scored independently."""
     scored = fitted.model.transform(rows.select(*keep, array_to_vector("features").alias("vector")))
-    proba = vector_to_array("probability")[1]
+    # A model that saw only class 0 has a one-element probability vector.
+    proba = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return scored.select(
         *keep,
         proba.alias("proba"),
