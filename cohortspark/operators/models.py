@@ -91,7 +91,7 @@ def fit(train: DataFrame, family: str, label: str, params: dict | None = None) -
         est = LogisticRegression(
             featuresCol="vector", labelCol="label", weightCol="weight",
             regParam=1.0 / (params["C"] * max(n, 1)), elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=3000, tol=1e-8,
+            standardization=False, fitIntercept=True, maxIter=3000, tol=1e-6,
         )
         weight = balanced_weight(neg, pos)
     elif family == "boosted_trees":
@@ -113,11 +113,21 @@ def fit(train: DataFrame, family: str, label: str, params: dict | None = None) -
     return FittedModel(family, label, params, model)
 
 
+def as_vector(fitted: FittedModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model input column ``vector`` built from ``features``."""
+    return rows.withColumn("vector", array_to_vector("features"))
+
+
+def class_one(probability: str = "probability") -> F.Column:
+    """Class-1 entry of a probability vector column."""
+    # A model that saw only class 0 has a one-element probability vector.
+    return F.coalesce(F.get(vector_to_array(probability), 1), F.lit(0.0))
+
+
 def predict(fitted: FittedModel, rows: DataFrame, keep: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
     """Class-1 probability and predicted class of each row; rows are scored independently."""
-    scored = fitted.model.transform(rows.select(*keep, array_to_vector("features").alias("vector")))
-    # A model that saw only class 0 has a one-element probability vector.
-    proba = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    scored = fitted.model.transform(as_vector(fitted, rows.select(*keep, "features")))
+    proba = class_one()
     return scored.select(
         *keep,
         proba.alias("proba"),

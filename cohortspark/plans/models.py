@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import LABELS
-from cohortspark.operators import models, preparation, sampling
+from cohortspark.operators import calibration, models, preparation, sampling
+from cohortspark.operators import evaluation as ev
+from cohortspark.plans.evaluation import age_scored
+from cohortspark.plans.events import feature_table
 from cohortspark.plans.transform import split_features
 
 
@@ -78,3 +81,32 @@ def tune_model_grid(spark: SparkSession, source: str, family: str = "logistic",
     rows = prepared_rows(spark, source, "tabular", label)
     table, _ = tune(rows, family, label)
     return table
+
+
+def isotonic_calibration_map(spark: SparkSession, source: str) -> DataFrame:
+    """Weighted isotonic fit of mort_target on the age stand-in score, one row per distinct score."""
+    scored = age_scored(feature_table(spark, source)).where(F.col("label").isNotNull())
+    neg, pos = models.class_counts(scored)
+    return calibration.isotonic_map(scored.withColumn("weight", models.balanced_weight(neg, pos)))
+
+
+def calibrate_isotonic(spark: SparkSession, source: str, family: str = "boosted_trees",
+                       label: str = "mort_target") -> DataFrame:
+    """Five-fold isotonic calibration of a model family's probabilities; every row scored."""
+    rows = prepared_rows(spark, source, "tabular", label)
+    return calibration.calibrated_cv(rows.where(F.col("split") == "train"), rows, family, label,
+                                     keep=("hadm_id", "split"))
+
+
+def calibration_reliability(spark: SparkSession, source: str, label: str = "mort_target") -> DataFrame:
+    """Reliability bins of test probabilities from boosted trees, raw and after isotonic calibration."""
+    rows = prepared_rows(spark, source, "tabular", label)
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    raw = models.predict(models.fit(train, "boosted_trees", label), test)
+    cal = calibration.calibrated_cv(train, test, "boosted_trees", label)
+    labels = test.select("hadm_id", F.col(label).cast("int").alias("label"))
+    stages = raw.select("hadm_id", F.lit("raw").alias("stage"), F.col("proba").alias("score")).unionByName(
+        cal.select("hadm_id", F.lit("calibrated").alias("stage"), F.col("proba").alias("score")))
+    return ev.reliability_curve(stages.join(labels, "hadm_id"), by=("stage",)).select(
+        "stage", "bin", "mean_score", "positive_share", "rows")
