@@ -8,6 +8,7 @@ rows are duplicated or dropped to rebalance classes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
@@ -152,24 +153,32 @@ def setting_text(params: dict) -> str:
 
 
 def cross_validate(train: DataFrame, folds: DataFrame, family: str, label: str,
-                   grid: list[dict], key: str = "hadm_id") -> tuple[list[dict], int]:
+                   grid: list[dict], key: str = "hadm_id", parallelism: int = 4) -> tuple[list[dict], int]:
     """Mean fold metric of each grid setting and the index of the best (first on ties).
 
     Accuracy for logistic regression, positive-class F1 for tree ensembles.
-    ``folds`` maps each training key to its fold.
+    ``folds`` maps each training key to its fold.  The (setting, fold) fits
+    are independent Spark jobs and run ``parallelism`` at a time, as MLlib's
+    CrossValidator does, so small fits do not leave the cluster idle.
     """
     metric = accuracy if family == "logistic" else positive_f1
     rows = train.join(folds.select(key, "fold"), key)
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    results = []
-    for params in grid:
-        scores = []
-        for f in fold_ids:
-            fitted = fit(rows.where(F.col("fold") != f), family, label, params)
-            held = rows.where(F.col("fold") == f)
-            scored = predict(fitted, held, keep=(key,)).join(
-                held.select(key, F.col(label).cast("int").alias("label")), key)
-            scores.append(metric(scored).first()["metric"])
-        results.append({"params": params, "mean_metric": float(sum(scores) / len(scores))})
+
+    def score(task: tuple[int, int]) -> float:
+        params, f = grid[task[0]], task[1]
+        fitted = fit(rows.where(F.col("fold") != f), family, label, params)
+        held = rows.where(F.col("fold") == f)
+        scored = predict(fitted, held, keep=(key,)).join(
+            held.select(key, F.col(label).cast("int").alias("label")), key)
+        return metric(scored).first()["metric"]
+
+    tasks = [(i, f) for i in range(len(grid)) for f in fold_ids]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = dict(zip(tasks, pool.map(score, tasks)))
+    results = [
+        {"params": params, "mean_metric": float(sum(scores[(i, f)] for f in fold_ids) / len(fold_ids))}
+        for i, params in enumerate(grid)
+    ]
     best = max(range(len(results)), key=lambda i: (results[i]["mean_metric"], -i))
     return results, best
