@@ -182,3 +182,27 @@ def cross_validate(train: DataFrame, folds: DataFrame, family: str, label: str,
     ]
     best = max(range(len(results)), key=lambda i: (results[i]["mean_metric"], -i))
     return results, best
+
+
+def fit_perceptron(train: DataFrame, label: str, hidden: tuple[int, ...] = (32,),
+                   block_size: int = 384, max_iter: int = 100) -> object:
+    """A multilayer perceptron on ``features`` with classes balanced by repeating positives.
+
+    MLlib's perceptron takes no row weights, so each positive row enters the
+    fit round(neg / pos) times (at least once); no row is dropped.
+    ``block_size`` rows are stacked per gradient block.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+
+    rows = as_training_rows(train, label)
+    neg, pos = class_counts(rows)
+    repeat = max(1, round(neg / pos)) if pos else 1
+    balanced = rows.withColumn(
+        "_copies", F.when(F.col("label") == 1, F.lit(repeat)).otherwise(F.lit(1))
+    ).select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
+    width = len(train.select("features").first()["features"])
+    est = MultilayerPerceptronClassifier(
+        featuresCol="vector", labelCol="label", layers=[width, *hidden, 2],
+        blockSize=block_size, maxIter=max_iter, solver="l-bfgs", seed=SEED,
+    )
+    return est.fit(balanced)

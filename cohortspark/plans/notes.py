@@ -1,14 +1,16 @@
-"""Note-encoding jobs: word ids, mean embeddings, length profiles, batches and dropout."""
+"""Note-encoding jobs: word ids, mean embeddings, length profiles, batches, dropout and an embedding classifier."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import MODEL_FEATURES
-from cohortspark.operators import preparation, sampling, tokens
+from cohortspark.operators import models, preparation, sampling, tokens
 from cohortspark.plans import events
 from cohortspark.plans.events import materialized_feature_table
+from cohortspark.plans.transform import scaled_features
 from cohortspark.sources.tables import ClinicalTables
 
 
@@ -62,3 +64,24 @@ def prepare_token_datasets(spark: SparkSession, source: str, column: str = "all_
     order = sampling.seeded_shuffle(out.select("hadm_id"))
     return out.join(order, "hadm_id").orderBy("position").select(
         "hadm_id", "split", "token_ids", "label", "features")
+
+
+def fit_embedding_classifier(spark: SparkSession, source: str, label: str = "mort_target") -> DataFrame:
+    """A small neural classifier on mean all_notes embeddings plus scaled tabular features.
+
+    Training rows are those of the fixed split (hadm_id % 5 != 0); rows
+    without notes drop.  Imputation and scaling are fitted on training rows,
+    so test rows never touch the fit.  Every kept row is scored.
+    """
+    scaled, ft = scaled_features(spark, source)
+    embedded = tokens.mean_embedding(ft, ClinicalTables(spark, source).word_vectors, "all_notes")
+    rows = ft.select("hadm_id", "split", F.col(label).cast("int").alias(label)).join(embedded, "hadm_id") \
+        .join(scaled.select("hadm_id", *MODEL_FEATURES), "hadm_id").select(
+            "hadm_id", "split", label,
+            F.concat("embedding", F.array(*[F.col(c) for c in MODEL_FEATURES])).cast("array<double>")
+            .alias("features")).checkpoint(eager=True)
+    model = models.fit_perceptron(rows.where(F.col("split") == "train"), label)
+    scored = model.transform(rows.withColumn("vector", array_to_vector("features")))
+    proba = models.class_one()
+    return scored.select("hadm_id", "split", proba.alias("proba"),
+                         F.when(proba >= 0.5, 1).otherwise(0).cast("int").alias("predicted"))

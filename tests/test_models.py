@@ -136,3 +136,28 @@ def test_model_jobs_on_sample_tables(spark, sf001):
     test_rows = sum(1 for r in rows if r.split == "test")
     for stage in ("raw", "calibrated"):
         assert sum(r.rows for r in rel if r.stage == stage) == test_rows
+
+
+def test_perceptron_separates_toy_classes_and_scores_in_unit_range(spark):
+    rows = _toy_rows(spark, n=400, seed=3)
+    model = models.fit_perceptron(rows, "mort_target", hidden=(8,), block_size=64)
+    scored = model.transform(models.as_vector(None, rows)).select(
+        F.col("mort_target").alias("label"), models.class_one().alias("score"))
+    from cohortspark.operators import evaluation as ev
+    auc = ev.roc_auc(scored).first()["auc"]
+    assert auc > 0.75
+    assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_embedding_classifier_scores_every_row_with_notes(spark, sf001):
+    from cohortspark.plans import notes
+    from cohortspark.plans.events import materialized_feature_table
+
+    out = notes.fit_embedding_classifier(spark, sf001)
+    ft = materialized_feature_table(spark, sf001)
+    with_notes = ft.where(F.col("all_notes").isNotNull()).select("hadm_id")
+    assert sorted(r.hadm_id for r in out.collect()) == sorted(r.hadm_id for r in with_notes.collect())
+    for r in out.collect():
+        assert 0.0 <= r.proba <= 1.0
+        assert r.predicted == (1 if r.proba >= 0.5 else 0)
+        assert r.split == ("test" if r.hadm_id % 5 == 0 else "train")
