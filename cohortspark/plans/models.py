@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import LABELS
-from cohortspark.operators import calibration, models, preparation, sampling
+from cohortspark.config import LABELS, MODEL_FEATURES
+from cohortspark.operators import calibration, models, preparation, sampling, shapley
 from cohortspark.operators import evaluation as ev
 from cohortspark.plans.evaluation import age_scored
 from cohortspark.plans.events import feature_table
@@ -110,3 +110,19 @@ def calibration_reliability(spark: SparkSession, source: str, label: str = "mort
         cal.select("hadm_id", F.lit("calibrated").alias("stage"), F.col("proba").alias("score")))
     return ev.reliability_curve(stages.join(labels, "hadm_id"), by=("stage",)).select(
         "stage", "bin", "mean_score", "positive_share", "rows")
+
+
+def tree_attributions(spark: SparkSession, source: str, label: str = "mort_target",
+                      background_size: int = 100) -> DataFrame:
+    """Interventional Shapley values of a boosted-tree model for every test row and feature.
+
+    The model is fitted on training rows of tabular features; the background
+    is a repeatable sample of ``background_size`` training rows.  Values are
+    in log-odds and, per row, add up to its log-odds minus ``base_value``.
+    """
+    rows = prepared_rows(spark, source, "tabular", label)
+    train = rows.where(F.col("split") == "train")
+    fitted = models.fit(train, "boosted_trees", label)
+    background = shapley.background_sample(train, background_size)
+    test = rows.where(F.col("split") == "test")
+    return shapley.tree_attributions(test, fitted.model, background, MODEL_FEATURES)
