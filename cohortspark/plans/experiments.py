@@ -11,6 +11,7 @@ patients.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,17 +70,22 @@ def test_metrics(fitted: models.FittedModel, rows: DataFrame, label: str) -> dic
             "positives": int(auc["positives"]) if auc else 0}
 
 
+def label_run(rows: DataFrame, mode: str, family: str, label: str) -> tuple[models.FittedModel, tuple]:
+    """Tune and refit ``family`` on the training rows of one design, then evaluate it on test rows."""
+    table, fitted = tune(rows, family, label)
+    best = table.where(F.col("chosen") == 1).first()["setting"]
+    m = test_metrics(fitted, rows, label)
+    return fitted, (mode, family, label, best, m["accuracy"], m["precision"], m["recall"], m["f1"],
+                    m["roc_auc"], m["n_test"], m["positives"])
+
+
 def experiment(splits: DataFrame, mode: str, family: str) -> tuple[bundles.Bundle, list[tuple]]:
     """Tune, refit and evaluate ``family`` for every label in one mode; returns the bundle and metric rows."""
     parts, rows_out = {}, []
     for label in LABELS:
         tab, txt = fit_preprocessing(splits, mode, label)
-        rows = design_rows(splits, mode, tab, txt)
-        table, fitted = tune(rows, family, label)
-        best = table.where(F.col("chosen") == 1).first()["setting"]
-        m = test_metrics(fitted, rows, label)
-        rows_out.append((mode, family, label, best, m["accuracy"], m["precision"], m["recall"], m["f1"],
-                         m["roc_auc"], m["n_test"], m["positives"]))
+        fitted, metrics = label_run(design_rows(splits, mode, tab, txt), mode, family, label)
+        rows_out.append(metrics)
         parts[label] = bundles.LabelModel(tab, txt, fitted)
     return bundles.Bundle(mode, parts), rows_out
 
@@ -90,20 +96,39 @@ EXPERIMENT_SCHEMA = (
 )
 
 
-def run_risk_experiments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run_risk_experiments(spark: SparkSession, source: str, output: str | None = None,
+                         parallelism: int = 6) -> DataFrame:
     """Eighteen runs (3 modes x 2 families x 3 labels): tuned, refit, evaluated; each bundle saved.
 
-    Bundles go to ``output`` (default: a fresh folder under the checkpoint
-    root), one folder per mode and family.
+    Preprocessing is fitted once per (mode, label) on training rows and its
+    design rows are shared by both families.  Independent runs are submitted
+    as concurrent Spark jobs (``parallelism`` at a time), as MLlib's own
+    cross-validation does with its fits.  Bundles go to ``output`` (default:
+    a fresh folder under the checkpoint root), one folder per mode and family.
     """
     output = output or scratch_dir(spark, "bundles")
-    splits = prepare_splits(materialized_feature_table(spark, source))
+    splits = prepare_splits(materialized_feature_table(spark, source)).checkpoint(eager=True)
+    designs = [(mode, label) for mode in preparation.MODES for label in LABELS]
+
+    def prepare(key):
+        mode, label = key
+        tab, txt = fit_preprocessing(splits, mode, label)
+        return key, (tab, txt, design_rows(splits, mode, tab, txt))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        prepared = dict(pool.map(prepare, designs))
+        runs = [(mode, family, label) for mode in preparation.MODES for family in FAMILIES for label in LABELS]
+        done = list(pool.map(lambda r: (r, label_run(prepared[(r[0], r[2])][2], *r)), runs))
     results = []
     for mode in preparation.MODES:
         for family in FAMILIES:
-            fitted, rows = experiment(splits, mode, family)
-            bundles.save_bundle(fitted, f"{output}/{mode}-{family}")
-            results.extend(rows)
+            parts = {}
+            for (m, f, label), (fitted, metrics) in done:
+                if (m, f) == (mode, family):
+                    tab, txt, _ = prepared[(mode, label)]
+                    parts[label] = bundles.LabelModel(tab, txt, fitted)
+                    results.append(metrics)
+            bundles.save_bundle(bundles.Bundle(mode, parts), f"{output}/{mode}-{family}")
     return spark.createDataFrame(results, EXPERIMENT_SCHEMA)
 
 

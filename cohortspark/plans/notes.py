@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import MODEL_FEATURES
-from cohortspark.operators import models, preparation, sampling, tokens
+from cohortspark.operators import models, preparation, sampling, subwords, tokens
 from cohortspark.plans import events
 from cohortspark.plans.events import materialized_feature_table
 from cohortspark.plans.transform import scaled_features
@@ -85,3 +85,14 @@ def fit_embedding_classifier(spark: SparkSession, source: str, label: str = "mor
     proba = models.class_one()
     return scored.select("hadm_id", "split", proba.alias("proba"),
                          F.when(proba >= 0.5, 1).otherwise(0).cast("int").alias("predicted"))
+
+
+def encode_note_subwords(spark: SparkSession, source: str, column: str = "all_notes",
+                         max_length: int = subwords.MAX_LENGTH) -> DataFrame:
+    """Note texts as WordPiece ids cut to ``max_length`` and padded, with attention masks.
+
+    The tokenizer's vocabulary is the word-vector table's words plus
+    single-character pieces, so every word splits into known subwords.
+    """
+    tokenizer = subwords.wordpiece_tokenizer(subwords.vocabulary_words(ClinicalTables(spark, source).word_vectors))
+    return subwords.encode_subwords(events.note_texts(spark, source), tokenizer, column, max_length)
