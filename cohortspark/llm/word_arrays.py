@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: All ASCII characters but letters and digits.
@@ -34,6 +35,7 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1)
+        last = min(last, first + SLICE_ROWS)
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
