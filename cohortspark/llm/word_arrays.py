@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -80,7 +80,7 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.
         low = starts[done]
         upto = max(done + 1, int(np.searchsorted(stops, low + SLICE_BYTES, "right")))
         high = stops[upto - 1]
-        up, down = powers(1 << max(21, int(high - low - 1).bit_length()))
+        up, down = powers(1 << max(19, int(high - low - 1).bit_length()))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(values[data[low:high]] * up[: high - low], out=sums[1:])
         a, b = starts[done:upto] - low, stops[done:upto] - low
