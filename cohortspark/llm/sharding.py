@@ -28,17 +28,22 @@ def gather_links(linked: DataFrame, quota: int, shards: int, rounds: int) -> Dat
     so a round joins rows with one row per group instead of with each
     neighbour. A group that needs more than a shard's quota gathers in as many
     shards as it fills. A shard accepts moves at random up to its free quota,
-    small groups as a whole.
+    small groups as a whole; once it is full, what it holds of a large
+    group stays there and the rest gathers elsewhere.
     """
     rows = linked.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(shards)).cast("int"))
+    load = [0] * shards
     for turn in range(rounds):
+        free = of_shard([n < 0.98 * quota for n in load], "shard")
         counts = rows.groupBy(*LINK, "shard").agg(F.count("*").alias("n"))
-        best = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), F.hash("shard", *LINK).alias("tie"), "shard")))
-        needed = F.ceil(F.sum("n") / F.lit(quota)).cast("int")
-        groups = counts.groupBy(*LINK).agg(F.slice(best, F.lit(1), needed)["shard"].alias("homes"), F.sum("n").alias("members"))
-        home = F.get("homes", F.pmod(F.hash("doc_id"), F.size("homes")))
-        wish = F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(home)
-        rows = settle(rows.join(groups, LINK).withColumn("wish", wish).drop("homes"))
+        place = F.struct((-F.col("n")).alias("n"), F.hash("shard", *LINK).alias("tie"), "shard")
+        needed = F.ceil(F.sum(F.when(free, F.col("n")).otherwise(0)) / F.lit(quota)).cast("int")
+        homes = F.slice(F.array_sort(F.collect_list(F.when(free, place))), F.lit(1), needed)["shard"]
+        groups = counts.groupBy(*LINK).agg(homes.alias("homes"), F.sum("n").alias("members"))
+        home = F.get("homes", F.pmod(F.hash("doc_id"), F.greatest(F.size("homes"), F.lit(1))))
+        stays = F.array_contains("homes", F.col("shard")) | ~free & (F.col("members") * 2 > quota)
+        rows = settle(rows.join(groups, LINK).withColumn("wish", F.when(~stays, home)).drop("homes"))
+        rows = rows.withColumn("wish", F.coalesce("wish", "shard"))
         load, asked = per_shard(rows, "shard", shards), per_shard(rows.where("wish <> shard"), "wish", shards)
         if not sum(asked):
             return rows.drop("wish", "members")
@@ -46,10 +51,11 @@ def gather_links(linked: DataFrame, quota: int, shards: int, rounds: int) -> Dat
         who = F.when(F.col("members") * 20 < quota, F.hash(F.lit(turn), *LINK)).otherwise(F.hash(F.lit(turn), "doc_id"))
         moves = F.pmod(who, F.lit(1_000_000)) / 1e6 < of_shard(accepted, "wish")
         rows = rows.withColumn("shard", F.when(moves, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "members")
+        load = per_shard(rows, "shard", shards)
     return rows
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
     """A shard and a slot in it for each row of ``docs`` (doc_id, text).
 
     Row counts of shards are at most one apart, and slots are gapless from 0.
