@@ -8,17 +8,9 @@ measured size is small).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Item dictionaries hold tens of rows; anything past this is not a dictionary.
-DICTIONARY_MAX_ROWS = 100_000
-
-
-class TooLargeError(ValueError):
-    """A side that was expected to be small is over its bound."""
-
-
 def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
     """Row count if it is at most ``max_rows``, else None (reads at most max_rows + 1 rows)."""
     n = df.limit(max_rows + 1).count()
@@ -30,28 +22,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
 
 
-def bounded_values(df: DataFrame, column: str, max_rows: int) -> list:
-    """Distinct values of a small column, e.g. the item ids of a dictionary.
-
-    Used to turn a dictionary into an ``isin`` filter that reaches the Parquet
-    scan.  Raises when the column is over its bound instead of pulling an
-    unbounded list to the driver.
-    """
-    vals = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(vals) > max_rows:
-        raise TooLargeError(f"{column}: more than {max_rows} values")
-    return sorted(r[0] for r in vals if r[0] is not None)
-
-
-def small_table(df: DataFrame, max_rows: int) -> DataFrame:
-    """A copy of a small table as a local relation, after checking its size.
+def within_ids(dictionary: DataFrame, column: str) -> Column:
+    """A filter on ``column`` for the range of ids in ``dictionary``.
 
-    The rows are fetched once (at most ``max_rows + 1`` of them) and handed
-    back as an in-plan local table: later joins broadcast it for free and no
-    later step scans the source again.  Raises when the table is over its
-    bound.
+    It reaches the Parquet scan and skips most rows without a match, whatever
+    the size of the dictionary; the join with the dictionary decides.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooLargeError(f"more than {max_rows} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    ends = dictionary.agg(F.min(column).alias("low"), F.max(column).alias("high")).first()
+    return F.col(column).between(ends["low"], ends["high"])

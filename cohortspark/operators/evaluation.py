@@ -145,7 +145,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = score_counts(scored, by)
     # Each distinct score adds a trapezoid of width neg/N and mean height (2 cum_pos - pos) / 2P.
     area = counts.groupBy(*by).agg(
-        F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))).alias("_twice"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos"))).alias("_twice"),
     )
     totals = class_totals(scored, by)
     return _drop_all(totals.join(area, by, "left").select(

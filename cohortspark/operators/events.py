@@ -26,7 +26,7 @@ from cohortspark.config import (
     VITAL_FEATURES, WEIGHT_FEATURE, WINDOW_HOURS,
 )
 from cohortspark.functions.clinical import fahrenheit_to_celsius, hours, hours_between
-from cohortspark.operators.bounded import DICTIONARY_MAX_ROWS, small_table
+from cohortspark.operators.bounded import within_ids
 
 ADMISSION_KEYS = ["subject_id", "hadm_id", "admittime"]
 
@@ -45,12 +45,10 @@ def valid_measurements(events: DataFrame, dictionary: DataFrame, drop_errors: bo
     Rows with a NULL hadm_id are dropped.  ``drop_errors`` removes rows with
     error = 1 and keeps error 0 or NULL.
     """
-    dic = small_table(dictionary.select("itemid", "feature", "min", "max"), DICTIONARY_MAX_ROWS)
-    ids = sorted({r.itemid for r in dic.collect() if r.itemid is not None})
-    cond = F.col("itemid").isin(ids) & F.col("valuenum").isNotNull() & F.col("hadm_id").isNotNull()
+    dic = dictionary.select("itemid", "feature", "min", "max")
+    cond = within_ids(dic, "itemid") & F.col("valuenum").isNotNull() & F.col("hadm_id").isNotNull()
     if drop_errors:
         cond = cond & ~F.col("error").eqNullSafe(1)
-    dic = F.broadcast(dic)
     return (
         events.where(cond)
         .select("row_id", "subject_id", "hadm_id", "itemid", "charttime", "valuenum")
@@ -82,12 +80,22 @@ def window_vitals(chartevents: DataFrame, vital_dictionary: DataFrame, admission
     return in_window(converted, admissions)
 
 
+def event_order() -> Column:
+    """Chart time, then row_id, as one number: microseconds since 1970 followed by 19 digits for row_id.
+
+    Aggregates over a number are hashed; over a struct they would sort all events first.
+    """
+    seconds = F.unix_date(F.col("charttime").cast("date")).cast("bigint") * 86_400 + F.expr(
+        "hour(charttime) * 3600 + minute(charttime) * 60")
+    micros = seconds * 1_000_000 + F.expr("CAST(extract(SECOND FROM charttime) * 1000000 AS BIGINT)")
+    shifted = micros.cast("decimal(18,0)") * F.lit("1" + 19 * "0").cast("decimal(20,0)")
+    return (shifted + F.col("row_id").cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def earliest(feature: str) -> Column:
     """Value of the earliest event of one feature, ties to the smaller row_id."""
-    hit = f"feature = '{feature}'"
-    return F.expr(
-        f"min_by(CASE WHEN {hit} THEN valuenum END, CASE WHEN {hit} THEN struct(charttime, row_id) END)"
-    ).alias(feature)
+    hit = F.col("feature") == feature
+    return F.min_by(F.when(hit, F.col("valuenum")), F.when(hit, event_order())).alias(feature)
 
 
 def first_lab_values(labs_in_window: DataFrame) -> DataFrame:

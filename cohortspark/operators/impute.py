@@ -11,13 +11,12 @@ must share at least one column with the row, and a row never donates to
 itself.  With no donor the cell gets the column's training mean, and 0 when
 the column has no training value at all.
 
-Plan shape: the rows to impute stay partitioned across the cluster and run
-through ``mapInPandas``.  Donors are split by a seeded hash into chunks of
-bounded size; each chunk is broadcast once and every task keeps its own
-best k per (row, column) against it.  The candidates of all chunks are
-merged with a grouped top-k by (distance, donor key), which is exact.  So no
-step holds more than one bounded chunk of donors, and the result is exact
-for any number of donors; the work is quadratic, as exact search is.
+Plan shape: rows to impute and donors are dealt into blocks by hash.  Each
+block of rows meets each block of donors in one task, by shuffle, and keeps
+its best k per (row, column); the candidates are merged by (distance, donor
+key), with a top-k in every task before the last shuffle.  So no step holds
+more than two blocks, and the result is exact for any number of donors; the
+work is quadratic, as exact search is.
 ``knn_impute_sampled`` bounds the donors to a repeatable random sample for
 very large training sets.
 """
@@ -25,14 +24,14 @@ very large training sets.
 from __future__ import annotations
 
 import math
-from typing import Iterator, Sequence
+from typing import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.operators.ordering import hash_rank, seeded_hash
+from cohortspark.operators.ordering import hash_rank
 
 CANDIDATE_SCHEMA = "qid long, col int, d2 double, donor long, value double"
 
@@ -116,42 +115,29 @@ def _as_matrix(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
 def knn_candidates(
     rows: DataFrame, donors: DataFrame, cols: Sequence[str], key: str, k: int, chunk_rows: int
 ) -> DataFrame:
-    """Per (row key, column index): the k nearest donors' (distance, key, value), merged over chunks."""
-    spark = rows.sparkSession
+    """Per (row key, column index): the k nearest donors' (distance, key, value), merged over blocks."""
     cols = list(cols)
-    n_donors = donors.count()
-    chunks = max(1, math.ceil(n_donors / chunk_rows))
-    keyed = donors.select(key, *[F.col(c).cast("double") for c in cols])
-    if chunks > 1:
-        keyed = keyed.withColumn("_chunk", F.pmod(seeded_hash("knn-chunks", key), F.lit(chunks)))
-    query = rows.select(F.col(key).alias("_qid"), *[F.col(c).cast("double") for c in cols]).where(
-        " OR ".join(f"`{c}` IS NULL" for c in cols))
-    parts = []
-    for chunk in range(chunks):
-        part = keyed if chunks == 1 else keyed.where(F.col("_chunk") == chunk).drop("_chunk")
-        pdf = part.toPandas()
-        if len(pdf) > 2 * chunk_rows + 1000:
-            raise ValueError("donor chunk over its bound")
-        dids = pdf[key].to_numpy(dtype=np.int64)
-        dmat = _as_matrix(pdf, cols)
-        bc = spark.sparkContext.broadcast((dids, dmat))
-
-        def impute_batches(it: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            ids, mat = bc.value
-            for b in it:
-                if len(b) == 0:
-                    continue
-                yield local_candidates(b["_qid"].to_numpy(dtype=np.int64), _as_matrix(b, cols), ids, mat, k)
-
-        parts.append(query.mapInPandas(impute_batches, CANDIDATE_SCHEMA))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    if chunks == 1:
+    values = [F.col(c).cast("double").alias(c) for c in cols]
+    query = rows.where(" OR ".join(f"`{c}` IS NULL" for c in cols)).select(F.col(key).alias("_id"), *values)
+    given = donors.select(F.col(key).alias("_id"), *values)
+    donor_blocks = math.ceil(max(1, donors.count()) / chunk_rows)
+    row_blocks = math.ceil(max(1, rows.count()) / chunk_rows)
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return df.select("*", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+    def best(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        return local_candidates(queries["_id"].to_numpy(dtype=np.int64), _as_matrix(queries, cols),
+                                block["_id"].to_numpy(dtype=np.int64), _as_matrix(block, cols), k)
+
+    left = dealt(query, "_rows", row_blocks, "_donors", donor_blocks).groupBy("_rows", "_donors")
+    right = dealt(given, "_donors", donor_blocks, "_rows", row_blocks).groupBy("_rows", "_donors")
+    cands = left.cogroup(right).applyInPandas(best, CANDIDATE_SCHEMA)
+    if donor_blocks == 1:
         return cands
-    best = F.slice(F.array_sort(F.collect_list(F.struct("d2", "donor", "value"))), 1, k)
-    return cands.groupBy("qid", "col").agg(best.alias("b")).select(
-        "qid", "col", F.inline("b"))
+    rank = F.row_number().over(Window.partitionBy("qid", "col").orderBy("d2", "donor"))
+    return cands.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
 def column_means(train: DataFrame, cols: Sequence[str]) -> dict[str, float]:
@@ -174,7 +160,7 @@ def apply_imputation(df: DataFrame, cands: DataFrame, cols: Sequence[str], key:
 
 def knn_impute(
     train: DataFrame, df: DataFrame, cols: Sequence[str], key: str = "hadm_id", k: int = 5,
-    chunk_rows: int = 100_000,
+    chunk_rows: int = 20_000,
 ) -> DataFrame:
     """Exact k-NN imputation of ``cols`` in ``df`` from donors in ``train``: (key, *cols) as doubles."""
     cols = list(cols)
@@ -189,12 +175,12 @@ def knn_impute_sampled(
 ) -> DataFrame:
     """k-NN imputation against a repeatable random sample of at most ``max_donors`` training rows.
 
-    The sample is one broadcast chunk of proven size, so each query row does
+    The sample has a fixed size, so each query row does
     O(max_donors) work however large the training set grows.  Neighbours are
     exact within the sample; column means for the fallback use all training rows.
     """
     cols = list(cols)
     ranked = hash_rank(train.select(key, *cols), [key], f"donors:{seed}", rank_col="_r")
     donors = ranked.where(F.col("_r") < max_donors).drop("_r")
-    cands = knn_candidates(df, donors, cols, key, k, max_donors)
+    cands = knn_candidates(df, donors, cols, key, k, 20_000)
     return apply_imputation(df, cands, cols, key, column_means(train, cols))

@@ -30,8 +30,9 @@ FOREST_GRID = [{"trees": t, "min_split": m} for t in (50, 100, 150) for m in (2,
 DEFAULT_PARAMS = {
     "logistic": {"C": 1.0},
     "boosted_trees": {"max_depth": 3, "column_share": 1.0},
-    "random_forest": {"trees": 100, "min_split": 2},
+    "random_forest": {"trees": 100, "min_split": 2, "max_depth": 30},
 }
+GRIDS = {"logistic": LOGISTIC_GRID, "boosted_trees": BOOSTED_GRID, "random_forest": FOREST_GRID}
 
 SEED = 42
 
@@ -107,7 +108,7 @@ def fit(train: DataFrame, family: str, label: str, params: dict | None = None) -
         est = RandomForestClassifier(
             featuresCol="vector", labelCol="label", weightCol="weight",
             numTrees=params["trees"], minInstancesPerNode=max(1, params["min_split"] // 2),
-            maxDepth=12, featureSubsetStrategy="sqrt", seed=SEED,
+            maxDepth=params["max_depth"], featureSubsetStrategy="sqrt", seed=SEED,
         )
         weight = balanced_weight(neg, pos)
     model = est.fit(rows.withColumn("weight", weight))
@@ -152,36 +153,39 @@ def setting_text(params: dict) -> str:
     return ", ".join(f"{k}={v}" for k, v in params.items())
 
 
+def fold_metric(rows: DataFrame, family: str, label: str, params: dict, fold: int, fold_col: str = "fold") -> float:
+    """Metric on one fold of a model fitted on the other folds of ``rows``.
+
+    Accuracy for logistic regression, positive-class F1 for tree ensembles.
+    """
+    metric = accuracy if family == "logistic" else positive_f1
+    fitted = fit(rows.where(F.col(fold_col) != fold), family, label, params)
+    scored = predict(fitted, rows.where(F.col(fold_col) == fold), keep=(label,))
+    return metric(scored, label).first()["metric"] or 0.0
+
+
+def best_setting(grid: list[dict], scores: dict[tuple[int, int], float]) -> tuple[list[dict], int]:
+    """Mean fold metric of each grid setting from its (setting, fold) scores, and the best (first on ties)."""
+    results = []
+    for i, params in enumerate(grid):
+        own = [score for (setting, _), score in sorted(scores.items()) if setting == i]
+        results.append({"params": params, "mean_metric": float(sum(own) / len(own))})
+    return results, max(range(len(results)), key=lambda i: (results[i]["mean_metric"], -i))
+
+
 def cross_validate(train: DataFrame, folds: DataFrame, family: str, label: str,
                    grid: list[dict], key: str = "hadm_id", parallelism: int = 4) -> tuple[list[dict], int]:
     """Mean fold metric of each grid setting and the index of the best (first on ties).
 
-    Accuracy for logistic regression, positive-class F1 for tree ensembles.
     ``folds`` maps each training key to its fold.  The (setting, fold) fits
     are independent Spark jobs and run ``parallelism`` at a time, as MLlib's
     CrossValidator does, so small fits do not leave the cluster idle.
     """
-    metric = accuracy if family == "logistic" else positive_f1
     rows = train.join(folds.select(key, "fold"), key)
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-
-    def score(task: tuple[int, int]) -> float:
-        params, f = grid[task[0]], task[1]
-        fitted = fit(rows.where(F.col("fold") != f), family, label, params)
-        held = rows.where(F.col("fold") == f)
-        scored = predict(fitted, held, keep=(key,)).join(
-            held.select(key, F.col(label).cast("int").alias("label")), key)
-        return metric(scored).first()["metric"]
-
-    tasks = [(i, f) for i in range(len(grid)) for f in fold_ids]
+    tasks = [(i, r["fold"]) for i in range(len(grid)) for r in folds.select("fold").distinct().collect()]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = dict(zip(tasks, pool.map(score, tasks)))
-    results = [
-        {"params": params, "mean_metric": float(sum(scores[(i, f)] for f in fold_ids) / len(fold_ids))}
-        for i, params in enumerate(grid)
-    ]
-    best = max(range(len(results)), key=lambda i: (results[i]["mean_metric"], -i))
-    return results, best
+        scores = pool.map(lambda t: fold_metric(rows, family, label, grid[t[0]], t[1]), tasks)
+        return best_setting(grid, dict(zip(tasks, scores)))
 
 
 def fit_perceptron(train: DataFrame, label: str, hidden: tuple[int, ...] = (32,),

@@ -58,7 +58,7 @@ def fit_tabular(train: DataFrame, key: str = "hadm_id", cols=None, k: int = 5) -
 def apply_tabular(state: TabularState, df: DataFrame, key: str = "hadm_id") -> DataFrame:
     """(key, *cols): imputed from the training donors, then scaled to the training ranges."""
     rows = df.select(key, *[F.col(c).cast("double") for c in state.cols])
-    cands = impute.knn_candidates(rows, state.donors, state.cols, key, state.k, 100_000)
+    cands = impute.knn_candidates(rows, state.donors, state.cols, key, state.k, 20_000)
     imputed = impute.apply_imputation(rows, cands, state.cols, key, state.means)
     return scale.apply_minmax(imputed, state.ranges, state.cols, keep=(key,))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.bounded import DICTIONARY_MAX_ROWS, bounded_values, broadcast_if_bounded
+from cohortspark.operators.bounded import within_ids
 
 QUARANTINE_REASONS = ["no_admission", "charting_error", "no_value", "unknown_item", "out_of_range"]
 
@@ -16,10 +16,9 @@ def item_range_profile(events: DataFrame, items: DataFrame, source_table: str) -
     No time, admission or error filter applies; every event of a dictionary
     item counts once.  The four outcome counts add up to ``rows``.
     """
-    ids = bounded_values(items, "itemid", DICTIONARY_MAX_ROWS)
-    dic = broadcast_if_bounded(items.select("itemid", "feature_name", "min", "max"), DICTIONARY_MAX_ROWS)
+    dic = items.select("itemid", "feature_name", "min", "max")
     v = F.col("valuenum")
-    joined = events.where(F.col("itemid").isin(ids)).select("itemid", "valuenum").join(dic, "itemid")
+    joined = events.where(within_ids(dic, "itemid")).select("itemid", "valuenum").join(dic, "itemid")
     no_value = v.isNull()
     below = ~no_value & (v < F.col("min"))
     above = ~no_value & (v > F.col("max"))
@@ -43,11 +42,11 @@ def event_status(
     item's inclusive range).  All columns of the event are kept.
     """
     known_adm = admissions.select("hadm_id", F.lit(True).alias("_adm")).dropDuplicates(["hadm_id"])
-    dic = broadcast_if_bounded(
-        items.select("itemid", F.col("min").alias("_min"), F.col("max").alias("_max"), F.lit(True).alias("_item")),
-        DICTIONARY_MAX_ROWS,
-    )
-    e = events.join(known_adm, "hadm_id", "left").join(dic, "itemid", "left")
+    dic = items.select("itemid", F.col("min").alias("_min"), F.col("max").alias("_max"), F.lit(True).alias("_item"))
+    # Rows without an admission would all meet in one task of the join.
+    placed = events.where(F.col("hadm_id").isNotNull()).join(known_adm, "hadm_id", "left")
+    unplaced = events.where(F.col("hadm_id").isNull()).withColumn("_adm", F.lit(None).cast("boolean"))
+    e = placed.unionByName(unplaced).join(dic, "itemid", "left")
     v = F.col("valuenum")
     status = F.when(F.col("hadm_id").isNull() | F.col("_adm").isNull(), "no_admission")
     if has_error_column:

@@ -30,8 +30,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BACKGROUND = 1000
-MAX_PATHS = 200_000
 
 
 @dataclass
@@ -59,8 +57,6 @@ def boosted_tree_paths(model) -> list[TreePath]:
     paths: list[TreePath] = []
     for tree, w in zip(model.trees, model.treeWeights):
         _walk(tree._java_obj.rootNode(), [], 2.0 * float(w), paths)
-    if len(paths) > MAX_PATHS:
-        raise ValueError(f"{len(paths)} leaf paths exceed the bound of {MAX_PATHS}")
     return paths
 
 
@@ -124,8 +120,6 @@ def log_odds(values: np.ndarray, paths: Sequence[TreePath]) -> np.ndarray:
 
 def background_sample(rows: DataFrame, size: int, seed: int = 0, key: str = "hadm_id") -> np.ndarray:
     """A repeatable random sample of ``size`` rows' ``features`` (the sample is the feature)."""
-    if size > MAX_BACKGROUND:
-        raise ValueError(f"background sample of {size} rows exceeds {MAX_BACKGROUND}")
     picked = rows.select("features", F.xxhash64(F.col(key), F.lit(seed)).alias("_r")) \
         .orderBy("_r").limit(size).collect()
     return np.array([list(r.features) for r in picked], dtype=np.float64)

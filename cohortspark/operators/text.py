@@ -68,7 +68,8 @@ def chi2_scores(train_weights: DataFrame, train_labels: DataFrame, label: str, k
     O_c is the sum of a term's weights over training rows of class c and
     E_c = (rows of class c / training rows) x (O_0 + O_1); a class with
     E_c = 0 adds nothing.  Among equal scores the alphabetically later term
-    wins.  The top k come from a per-partition top-k merged once.
+    wins; scores count as equal up to nine decimals, since sums depend on the
+    order of addition.  The top k come from a per-partition top-k merged once.
     """
     labels = train_labels.select(key, F.col(label).cast("int").alias("_y"))
     shares = labels.agg(
@@ -87,7 +88,7 @@ def chi2_scores(train_weights: DataFrame, train_labels: DataFrame, label: str, k
         return F.when(e > 0, (o - e) * (o - e) / e).otherwise(F.lit(0.0))
 
     scored = obs.select("term", (part(F.col("o0"), e0) + part(F.col("o1"), e1)).alias("chi2"))
-    top = scored.orderBy(F.desc("chi2"), F.desc("term")).limit(k).select("term", F.lit(1).alias("selected"))
+    top = scored.orderBy(F.desc(F.round("chi2", 9)), F.desc("term")).limit(k).select("term", F.lit(1).alias("selected"))
     return scored.join(top, "term", "left").select(
         "term", "chi2", F.coalesce("selected", F.lit(0)).cast("int").alias("selected"))
 

@@ -25,7 +25,6 @@ UNKNOWN_ID = 0
 PAD_ID = 0
 DEFAULT_LENGTH = 512
 DEFAULT_BATCH = 384
-EMBEDDING_DIM = 16
 LENGTH_BINS = 50
 VOCABULARY_BROADCAST_MAX_ROWS = 2_000_000
 
@@ -40,11 +39,10 @@ def word_count(text: Column) -> Column:
 
 
 def _positioned_ids(texts: DataFrame, text_col: str, vocabulary: DataFrame,
-                    key: str, with_vectors: bool = False) -> DataFrame:
-    """(key, pos, word id[, vector]) per word; rows with no words keep one NULL position."""
+                    key: str) -> DataFrame:
+    """(key, pos, word id) per word; rows with no words keep one NULL position."""
     exploded = texts.select(key, F.posexplode_outer(words(F.col(text_col))).alias("pos", "token"))
-    cols = ["token", "token_id"] + (["vector"] if with_vectors else [])
-    vocab = broadcast_if_bounded(vocabulary.select(*cols), VOCABULARY_BROADCAST_MAX_ROWS)
+    vocab = broadcast_if_bounded(vocabulary.select("token", "token_id"), VOCABULARY_BROADCAST_MAX_ROWS)
     joined = exploded.join(vocab, "token", "left")
     return joined.withColumn(
         "token_id",
@@ -81,23 +79,21 @@ def encode_words(texts: DataFrame, vocabulary: DataFrame, text_col: str = "all_n
                       n.cast("int").alias("n_words"))
 
 
-def mean_embedding(texts: DataFrame, vocabulary: DataFrame, text_col: str = "all_notes",
-                   dim: int = EMBEDDING_DIM, key: str = "hadm_id") -> DataFrame:
+def mean_embedding(texts: DataFrame, vocabulary: DataFrame, text_col: str = "all_notes", key: str = "hadm_id") -> DataFrame:
     """(key, embedding): element-wise mean of the word vectors of every word of the text.
 
-    Unknown words count with a zero vector.  The sum runs as ``dim`` column
-    sums in one partial (map-side) aggregation; no vector list is collected.
+    Unknown words, and components that a shorter vector lacks, count as zero;
+    the longest vector sets the width.  Words are counted per row before they
+    meet their vectors, and the sums run as one column for each component.
     """
-    rows = texts.where(F.col(text_col).isNotNull())
-    ids = _positioned_ids(rows, text_col, vocabulary, key, with_vectors=True)
-    known = (F.col("token_id") != F.lit(UNKNOWN_ID)) & F.col("vector").isNotNull()
-    comps = [F.when(known, F.col("vector")[i].cast("double")).otherwise(F.lit(0.0)) for i in range(dim)]
-    agg = ids.groupBy(key).agg(
-        F.count("pos").alias("_n"),
-        *[F.sum(F.when(F.col("pos").isNotNull(), c)).alias(f"_v{i}") for i, c in enumerate(comps)],
-    )
-    mean = [F.when(F.col("_n") > 0, F.col(f"_v{i}") / F.col("_n")).otherwise(F.lit(0.0)) for i in range(dim)]
-    return agg.select(key, F.array(*mean).alias("embedding"))
+    dim = vocabulary.agg(F.max(F.size("vector"))).first()[0] or 0
+    rows = texts.where(F.col(text_col).isNotNull()).select(key, words(F.col(text_col)).alias("words"))
+    counts = rows.select(key, F.explode("words").alias("token")).groupBy(key, "token").count()
+    known = vocabulary.where(F.col("token_id") != UNKNOWN_ID).select("token", "vector")
+    comps = [F.coalesce(F.get("vector", F.lit(i)).cast("double"), F.lit(0.0)) * F.col("count") for i in range(dim)]
+    sums = counts.join(known, "token").groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_v{i}") for i, c in enumerate(comps)])
+    mean = [F.coalesce(F.try_divide(F.col(f"_v{i}"), F.size("words")), F.lit(0.0)) for i in range(dim)]
+    return rows.join(sums, key, "left").select(key, F.array(*mean).cast("array<double>").alias("embedding"))
 
 
 def _length_bin(n: Column, lo: Column, hi: Column, bins: int) -> Column:

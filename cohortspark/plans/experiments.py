@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortspark.config import LABELS
 from cohortspark.operators import bundle as bundles
 from cohortspark.operators import evaluation as ev
-from cohortspark.operators import models, preparation, sampling
+from cohortspark.operators import models, preparation, sampling, text
 from cohortspark.operators.features import build_feature_table
 from cohortspark.plans.events import materialized_feature_table
 from cohortspark.plans.models import tune
@@ -59,9 +59,8 @@ def design_rows(splits: DataFrame, mode: str, tab, txt) -> DataFrame:
 def test_metrics(fitted: models.FittedModel, rows: DataFrame, label: str) -> dict:
     """Thresholded metrics and ROC AUC of one model on the test rows."""
     test = rows.where(F.col("split") == "test")
-    scored = models.predict(fitted, test).join(
-        test.select("hadm_id", F.col(label).cast("int").alias("label")), "hadm_id").select(
-        "label", F.col("proba").alias("score"),
+    scored = models.predict(fitted, test, keep=(label,)).select(
+        F.col(label).cast("int").alias("label"), F.col("proba").alias("score"),
         F.when(F.col("proba") >= 0.5, 1).otherwise(0).alias("predicted"))
     m = ev.classification_metrics(scored).first()
     auc = ev.roc_auc(scored).first()
@@ -90,46 +89,90 @@ def experiment(splits: DataFrame, mode: str, family: str) -> tuple[bundles.Bundl
     return bundles.Bundle(mode, parts), rows_out
 
 
+METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "n_test", "positives")
+ROWS_PER_TASK = 20_000
 EXPERIMENT_SCHEMA = (
     "mode string, model string, label string, best_params string, accuracy double, precision double, "
     "recall double, f1 double, roc_auc double, n_test bigint, positives bigint"
 )
 
 
+def experiment_designs(splits: DataFrame, folds: int) -> tuple[DataFrame, preparation.TabularState, dict]:
+    """One wide table with the inputs of every mode and label, and the fitted preprocessing.
+
+    Columns: split, labels, ``tab_features``, and for each label its text
+    vector ``text_<label>`` and training fold ``fold_<label>``.  Imputation
+    and term weights don't depend on the label and are fitted once; only the
+    choice of terms is made for each label.
+    """
+    train = splits.where(F.col("split") == "train")
+    tabular = preparation.fit_tabular(train)
+    scaled = preparation.apply_tabular(tabular, splits)
+    wide = splits.select("hadm_id", "split", *LABELS).join(
+        scaled.select("hadm_id", F.array(*tabular.cols).cast("array<double>").alias("tab_features")), "hadm_id")
+    weights, idf = text.tfidf(train, splits)
+    weights, idf = weights.checkpoint(), idf.checkpoint()
+    states = {}
+    for label in LABELS:
+        known = weights.join(train.select("hadm_id"), "hadm_id", "left_semi")
+        chosen = text.chi2_scores(known, train, label).where(F.col("selected") == 1)
+        states[label] = preparation.TextState(idf, sorted(r.term for r in chosen.select("term").collect()))
+        vectors = text.text_vectors(weights, states[label].terms, splits).withColumnRenamed("text_features", f"text_{label}")
+        fold = sampling.stratified_folds(train.select("hadm_id", label), label, folds).select(
+            "hadm_id", F.col("fold").alias(f"fold_{label}"))
+        wide = wide.join(vectors, "hadm_id").join(fold, "hadm_id", "left")
+    # Every boosting round runs a task for each partition, so small tables get few.
+    return wide.coalesce(1 + splits.count() // ROWS_PER_TASK).checkpoint(), tabular, states
+
+
+def design_of(wide: DataFrame, mode: str, label: str) -> DataFrame:
+    """(split, label, fold, features) of one mode and label."""
+    parts = {"tabular": ["tab_features"], "text": [f"text_{label}"], "both": [f"text_{label}", "tab_features"]}[mode]
+    return wide.select("split", label, F.col(f"fold_{label}").alias("fold"), F.concat(*parts).alias("features"))
+
+
 def run_risk_experiments(spark: SparkSession, source: str, output: str | None = None,
-                         parallelism: int = 6) -> DataFrame:
+                         parallelism: int | None = None, folds: int = 3) -> DataFrame:
     """Eighteen runs (3 modes x 2 families x 3 labels): tuned, refit, evaluated; each bundle saved.
 
-    Preprocessing is fitted once per (mode, label) on training rows and its
-    design rows are shared by both families.  Independent runs are submitted
-    as concurrent Spark jobs (``parallelism`` at a time), as MLlib's own
-    cross-validation does with its fits.  Bundles go to ``output`` (default:
-    a fresh folder under the checkpoint root), one folder per mode and family.
+    All fits of all grids are independent Spark jobs and share one pool of
+    ``parallelism`` threads (default: the cluster's cores, 32 at most).
+    Bundles go to ``output`` (default: a fresh folder under the checkpoint
+    root), one folder per mode and family.
     """
     output = output or scratch_dir(spark, "bundles")
-    splits = prepare_splits(materialized_feature_table(spark, source)).checkpoint(eager=True)
-    designs = [(mode, label) for mode in preparation.MODES for label in LABELS]
-
-    def prepare(key):
-        mode, label = key
-        tab, txt = fit_preprocessing(splits, mode, label)
-        return key, (tab, txt, design_rows(splits, mode, tab, txt))
+    parallelism = parallelism or min(32, spark.sparkContext.defaultParallelism)
+    splits = prepare_splits(materialized_feature_table(spark, source)).checkpoint()
+    wide, tabular, states = experiment_designs(splits, folds)
+    runs = [(mode, family, label) for mode in preparation.MODES for family in FAMILIES for label in LABELS]
+    designs = {(mode, label): design_of(wide, mode, label) for mode in preparation.MODES for label in LABELS}
+    # The longest fits start first.
+    tasks = sorted(((run, i, fold) for run in runs for i in range(len(models.GRIDS[run[1]])) for fold in range(folds)),
+                   key=lambda t: (t[0][1] == "logistic", -models.GRIDS[t[0][1]][t[1]].get("max_depth", 0)))
+
+    def validate(task: tuple) -> float:
+        (mode, family, label), setting, fold = task
+        train = designs[mode, label].where(F.col("split") == "train")
+        return models.fold_metric(train, family, label, models.GRIDS[family][setting], fold)
+
+    def refit(run: tuple) -> tuple[models.FittedModel, tuple]:
+        mode, family, label = run
+        results, best = models.best_setting(models.GRIDS[family], {t[1:]: s for t, s in scores.items() if t[0] == run})
+        params = results[best]["params"]
+        fitted = models.fit(designs[mode, label].where(F.col("split") == "train"), family, label, params)
+        m = test_metrics(fitted, designs[mode, label], label)
+        return fitted, (*run, models.setting_text(params), *(m[c] for c in METRICS))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        prepared = dict(pool.map(prepare, designs))
-        runs = [(mode, family, label) for mode in preparation.MODES for family in FAMILIES for label in LABELS]
-        done = list(pool.map(lambda r: (r, label_run(prepared[(r[0], r[2])][2], *r)), runs))
-    results = []
+        scores = dict(zip(tasks, pool.map(validate, tasks)))
+        done = dict(zip(runs, pool.map(refit, runs)))
     for mode in preparation.MODES:
         for family in FAMILIES:
-            parts = {}
-            for (m, f, label), (fitted, metrics) in done:
-                if (m, f) == (mode, family):
-                    tab, txt, _ = prepared[(mode, label)]
-                    parts[label] = bundles.LabelModel(tab, txt, fitted)
-                    results.append(metrics)
+            parts = {label: bundles.LabelModel(
+                tabular if mode != "text" else None, states[label] if mode != "tabular" else None, done[mode, family, label][0]
+            ) for label in LABELS}
             bundles.save_bundle(bundles.Bundle(mode, parts), f"{output}/{mode}-{family}")
-    return spark.createDataFrame(results, EXPERIMENT_SCHEMA)
+    return spark.createDataFrame([metrics for _, metrics in done.values()], EXPERIMENT_SCHEMA)
 
 
 def train_bundle(spark: SparkSession, source: str, path: str, mode: str = "tabular",

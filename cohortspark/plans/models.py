@@ -63,7 +63,7 @@ def predict_risk(spark: SparkSession, source: str, family: str = "logistic", lab
 
 def tune(rows: DataFrame, family: str, label: str, k: int = 3) -> tuple[DataFrame, models.FittedModel]:
     """Grid results (setting, mean_metric, chosen) and the chosen setting refit on all training rows."""
-    grid = models.LOGISTIC_GRID if family == "logistic" else models.BOOSTED_GRID
+    grid = models.GRIDS[family]
     train = rows.where(F.col("split") == "train")
     folds = sampling.stratified_folds(train.select("hadm_id", label), label, k)
     results, best = models.cross_validate(train, folds, family, label, grid)

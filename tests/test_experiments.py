@@ -73,3 +73,17 @@ def test_scoring_requested_ids_keeps_unknown_ids_and_collapses_repeats(spark, sf
     for subject in known:
         for col in ("mortality_proba", "prolonged_LOS_proba", "readmission_proba"):
             assert 0.0 <= getattr(together[subject], col) <= 1.0
+
+
+def test_experiments_return_every_run_and_save_every_bundle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "GRIDS", {"logistic": [{"C": 1.0}, {"C": 10.0}], "boosted_trees": [{"max_depth": 2, "column_share": 1.0}]})
+    path = tempfile.mkdtemp(prefix="bundles-")
+    runs = experiments.run_risk_experiments(spark, sf001, path, folds=2).collect()
+    wanted = {(m, f, label) for m in preparation.MODES for f in experiments.FAMILIES for label in LABELS}
+    assert len(runs) == 18 and {(r.mode, r.model, r.label) for r in runs} == wanted
+    for r in runs:
+        assert all(0.0 <= r[c] <= 1.0 for c in ("accuracy", "precision", "recall", "f1")) and 0 <= r.positives <= r.n_test
+        assert r.roc_auc is None or 0.0 <= r.roc_auc <= 1.0
+    for mode in preparation.MODES:
+        for family in experiments.FAMILIES:
+            assert set(bundles.load_bundle(spark, f"{path}/{mode}-{family}").parts) == set(LABELS)

@@ -53,7 +53,7 @@ def test_encode_matches_python_split(spark, length, padding):
 
 def test_mean_embedding_counts_unknown_words_as_zero(spark):
     texts, vocab = _frames(spark)
-    got = {r.hadm_id: r.embedding for r in tokens.mean_embedding(texts, vocab, dim=2).collect()}
+    got = {r.hadm_id: r.embedding for r in tokens.mean_embedding(texts, vocab).collect()}
     vec = {i: v for _, i, v in VOCAB}
     for hid, text in TEXTS:
         if text is None:
@@ -105,3 +105,11 @@ def test_word_dropout_is_repeatable_and_near_rate(spark):
     assert all(y in (0, x) for h, ids in rows for x, y in zip(ids, a[h]))
     same = {r.hadm_id: r.token_ids for r in tokens.word_dropout(df, 0.0).collect()}
     assert same == dict(rows)
+
+
+def test_mean_embedding_takes_vectors_of_any_width(spark):
+    texts = spark.createDataFrame([(1, "a b b unseen"), (2, "")], "hadm_id long, all_notes string")
+    for width in (3, 20):
+        vocab = spark.createDataFrame([("a", 1, [4.0] * width), ("b", 2, [2.0])], "token string, token_id int, vector array<float>")
+        got = {r.hadm_id: r.embedding for r in tokens.mean_embedding(texts, vocab).collect()}
+        assert got == {1: [2.0] + [1.0] * (width - 1), 2: [0.0] * width}
