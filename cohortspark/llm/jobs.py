@@ -1,4 +1,4 @@
-"""Named jobs over a folder of corpus tables: each takes (spark, folder) and returns a DataFrame."""
+"""Named jobs over a folder of corpus tables: each takes (spark, source) and returns a DataFrame."""
 
 from __future__ import annotations
 
@@ -10,53 +10,53 @@ from cohortspark.llm.tables import read
 from cohortspark.session import scratch_dir
 
 
-def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The 20 largest inner products of every query vector with all other vectors."""
-    return vector_search.top_products(read(spark, folder, "embeddings"))
+    return vector_search.top_products(read(spark, source, "embeddings"))
 
 
-def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """A toxicity score for every document."""
-    return toxicity.toxicity_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return toxicity.toxicity_scores(read(spark, source, "documents"), read(spark, source, "labels"))
 
 
-def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+def page_main_text(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page."""
-    return page_text.main_texts(read(spark, folder, "pages"))
+    return page_text.main_texts(read(spark, source, "pages"))
 
 
-def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+def page_archive(spark: SparkSession, source: str) -> DataFrame:
     """Writes all web pages to new WARC archives in the shared scratch folder and lists what they hold."""
     archives = scratch_dir(spark, "archives")
-    web_archive.write_archives(read(spark, folder, "pages"), archives)
+    web_archive.write_archives(read(spark, source, "pages"), archives)
     return web_archive.archived_pages(spark, archives)
 
 
-def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """How many words a mix of all sources by target weights takes from every document."""
-    return source_mix.mixture_report(read(spark, folder, "documents"))
+    return source_mix.mixture_report(read(spark, source, "documents"))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """A shard and slot for every document; copies share a shard and shards have equal row counts."""
-    return sharding.balanced_shards(read(spark, folder, "documents"))
+    return sharding.balanced_shards(read(spark, source, "documents"))
 
 
-def document_language(spark: SparkSession, folder: str) -> DataFrame:
+def document_language(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document."""
-    return language_id.languages(read(spark, folder, "documents"))
+    return language_id.languages(read(spark, source, "documents"))
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """A quality score for every document."""
-    return quality.quality_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return quality.quality_scores(read(spark, source, "documents"), read(spark, source, "labels"))
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
-    return shingle_join.near_duplicates(read(spark, folder, "documents"))
+    return shingle_join.near_duplicates(read(spark, source, "documents"))
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """The benchmark items that every document repeats, and how many of its words they cover."""
-    return decontamination.contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return decontamination.contamination(read(spark, source, "documents"), read(spark, source, "benchmark"))
