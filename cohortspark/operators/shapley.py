@@ -1,4 +1,4 @@
-"""Interventional Shapley values of a boosted-tree ensemble against a background sample.
+"""Interventional Shapley values of tree ensembles against background rows.
 
 For one explained row x and one background row z, the model output on a
 hybrid input (x's values on a feature set S, z's elsewhere) reaches a leaf
@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 @dataclass
 class TreePath:
     """One root-to-leaf path: its output and the (feature, threshold, goes_left) tests."""
@@ -40,16 +39,22 @@ class TreePath:
     tests: list[tuple[int, float, bool]]
 
 
-def _walk(node, tests, weight, out):
+def class_one_share(leaf) -> float:
+    """Weighted share of class 1 among the training rows of a leaf."""
+    stats = list(leaf.impurityStats().stats())
+    return stats[1] / sum(stats) if len(stats) > 1 and sum(stats) else 0.0
+
+
+def _walk(node, tests, weight, out, value=lambda leaf: float(leaf.prediction())):
     if node.getClass().getSimpleName() == "LeafNode":
-        out.append(TreePath(weight * float(node.prediction()), list(tests)))
+        out.append(TreePath(weight * value(node), list(tests)))
         return
     split = node.split()
     if split.getClass().getSimpleName() != "ContinuousSplit":
         raise ValueError("only continuous splits are supported")
     f, t = int(split.featureIndex()), float(split.threshold())
-    _walk(node.leftChild(), tests + [(f, t, True)], weight, out)
-    _walk(node.rightChild(), tests + [(f, t, False)], weight, out)
+    _walk(node.leftChild(), tests + [(f, t, True)], weight, out, value)
+    _walk(node.rightChild(), tests + [(f, t, False)], weight, out, value)
 
 
 def boosted_tree_paths(model) -> list[TreePath]:
@@ -60,6 +65,14 @@ def boosted_tree_paths(model) -> list[TreePath]:
     return paths
 
 
+def forest_paths(model) -> list[TreePath]:
+    """Every leaf path of a fitted random forest, valued in its share of the class-1 probability."""
+    paths: list[TreePath] = []
+    for tree in model.trees:
+        _walk(tree._java_obj.rootNode(), [], 1.0 / len(model.trees), paths, class_one_share)
+    return paths
+
+
 def _compiled(paths: Sequence[TreePath]):
     """Per path: value, node arrays and the node-to-distinct-feature map."""
     out = []
@@ -152,3 +165,29 @@ def tree_attributions(rows: DataFrame, model, background: np.ndarray, feature_na
 
     schema = f"{key} bigint, feature string, attribution double, base_value double"
     return rows.select(key, "features").mapInPandas(explain, schema)
+
+
+def forest_attributions(rows: DataFrame, model, feature_names: Sequence[str], key: str = "hadm_id",
+                        block_rows: int = 200) -> DataFrame:
+    """(key, feature, attribution) of the class-1 probability, with all of ``rows`` as the background.
+
+    Rows are dealt into blocks, and each block meets every other as background
+    in one task, so no task or driver holds all rows.
+    """
+    total = rows.count()
+    blocks = 1 + total // block_rows
+    compiled, names = _compiled(forest_paths(model)), list(feature_names)
+    own = rows.select(F.col(key).cast("bigint").alias(key), "features", F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_own"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    explained = own.select("*", every.alias("_other")).groupBy("_own", "_other")
+    background = own.select("features", F.col("_own").alias("_other"), every.alias("_own")).groupBy("_own", "_other")
+
+    def explain(x: pd.DataFrame, z: pd.DataFrame) -> pd.DataFrame:
+        if x.empty or z.empty:
+            return pd.DataFrame({key: [], "feature": [], "part": []})
+        phi = shapley_matrix(np.array(x["features"].tolist(), float), np.array(z["features"].tolist(), float), compiled)
+        return pd.DataFrame({key: np.repeat(x[key].to_numpy(), len(names)), "feature": np.tile(names, len(x)),
+                             "part": phi.reshape(-1) * len(z)})
+
+    parts = explained.cogroup(background).applyInPandas(explain, f"{key} bigint, feature string, part double")
+    return parts.groupBy(key, "feature").agg((F.sum("part") / F.lit(float(max(1, total)))).alias("attribution"))

@@ -8,6 +8,8 @@ many passes over them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,3 +128,21 @@ def tree_attributions(spark: SparkSession, source: str, label: str = "mort_targe
     background = shapley.background_sample(train, background_size)
     test = rows.where(F.col("split") == "test")
     return shapley.tree_attributions(test, fitted.model, background, MODEL_FEATURES)
+
+
+def explain_random_forest(spark: SparkSession, source: str, label: str = "mort_target") -> DataFrame:
+    """Tune a random forest, refit its best setting and attribute each test row's class-1 probability to the features.
+
+    All test rows are the background: a row's attributions add up to ``proba``
+    minus ``base``, the mean probability of the test rows.  The mean F1 of
+    every setting goes to the log.
+    """
+    rows = prepared_rows(spark, source, "tabular", label)
+    table, fitted = tune(rows, "random_forest", label)
+    for r in table.collect():
+        logging.getLogger(__name__).info("%s: mean F1 %.4f%s", r["setting"], r["mean_metric"], " (chosen)" * r["chosen"])
+    test = rows.where(F.col("split") == "test")
+    scored = models.predict(fitted, test).select("hadm_id", "proba")
+    parts = shapley.forest_attributions(test, fitted.model, MODEL_FEATURES)
+    base = scored.agg(F.avg("proba").alias("base"))
+    return parts.join(scored, "hadm_id").crossJoin(F.broadcast(base)).select("hadm_id", "feature", "attribution", "proba", "base")

@@ -77,3 +77,21 @@ def test_job_values_add_up_to_log_odds_minus_base(spark, small_gbt):
     for i, hadm in enumerate(range(200, 260)):
         assert sums[hadm][0] == pytest.approx(lo[i] - base, abs=1e-9)
         assert sums[hadm][1] == pytest.approx(base, abs=1e-9)
+
+
+def test_forest_attributions_add_up_over_blocks(spark, small_gbt):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    _, x = small_gbt
+    rows = spark.createDataFrame([(i, float(r[0] * r[1] > 0), [float(v) for v in r]) for i, r in enumerate(x[:60])],
+                                 "hadm_id long, label double, features array<double>").withColumn("vector", array_to_vector("features"))
+    model = RandomForestClassifier(featuresCol="vector", numTrees=7, maxDepth=4, seed=1).fit(rows)
+    proba = {r.hadm_id: r.p[1] for r in model.transform(rows).select("hadm_id", vector_to_array("probability").alias("p")).collect()}
+    base = sum(proba.values()) / len(proba)
+    one = shapley.forest_attributions(rows, model, ["a", "b", "c", "d"]).toPandas()
+    many = shapley.forest_attributions(rows, model, ["a", "b", "c", "d"], block_rows=13).toPandas()
+    for found in (one, many):
+        assert len(found) == 240
+        sums = found.groupby("hadm_id").attribution.sum()
+        assert all(sums[i] == pytest.approx(p - base, abs=1e-9) for i, p in proba.items())
+        assert found.groupby("feature").attribution.sum().tolist() == pytest.approx([0.0] * 4, abs=1e-9)
