@@ -99,10 +99,17 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 
 def score_bundle(bundle: Bundle, rows: DataFrame, key: str = "hadm_id") -> DataFrame:
-    """(label, key, proba): every label's class-1 probability of each row after its preprocessing."""
-    out = None
+    """(label, key, proba): every label's class-1 probability of each row after its preprocessing.
+
+    Labels that share their preprocessing, as those of one tabular experiment do, share its result.
+    """
+    out, done = None, {}
     for label, part in bundle.parts.items():
-        vectors = preparation.design_vectors(bundle.mode, rows, part.tabular, part.text, key)
+        tab, txt = part.tabular, part.text
+        state = repr((tab and (tab.means, tab.ranges, tab.cols, tab.k), txt and (txt.terms, txt.text_col)))
+        if state not in done:
+            done[state] = preparation.design_vectors(bundle.mode, rows, tab, txt, key).checkpoint()
+        vectors = done[state]
         scored = models.predict(part.fitted, vectors, keep=(key,)).select(F.lit(label).alias("label"), key, "proba")
         out = scored if out is None else out.unionByName(scored)
     return out

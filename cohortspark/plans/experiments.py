@@ -81,9 +81,12 @@ def label_run(rows: DataFrame, mode: str, family: str, label: str) -> tuple[mode
 def experiment(splits: DataFrame, mode: str, family: str) -> tuple[bundles.Bundle, list[tuple]]:
     """Tune, refit and evaluate ``family`` for every label in one mode; returns the bundle and metric rows."""
     parts, rows_out = {}, []
+    tab = txt = rows = None
     for label in LABELS:
-        tab, txt = fit_preprocessing(splits, mode, label)
-        fitted, metrics = label_run(design_rows(splits, mode, tab, txt), mode, family, label)
+        if mode != "tabular" or rows is None:  # tabular inputs are the same for all labels
+            tab, txt = fit_preprocessing(splits, mode, label)
+            rows = design_rows(splits, mode, tab, txt)
+        fitted, metrics = label_run(rows, mode, family, label)
         rows_out.append(metrics)
         parts[label] = bundles.LabelModel(tab, txt, fitted)
     return bundles.Bundle(mode, parts), rows_out
@@ -178,7 +181,7 @@ def run_risk_experiments(spark: SparkSession, source: str, output: str | None =
 def train_bundle(spark: SparkSession, source: str, path: str, mode: str = "tabular",
                  family: str = "logistic") -> bundles.Bundle:
     """Run one experiment (mode, family), save its bundle to ``path`` and return it."""
-    splits = prepare_splits(materialized_feature_table(spark, source))
+    splits = prepare_splits(materialized_feature_table(spark, source)).checkpoint()
     fitted, _ = experiment(splits, mode, family)
     bundles.save_bundle(fitted, path)
     return fitted
@@ -221,7 +224,7 @@ def score_patients(spark: SparkSession, source: str, bundle_path: str,
     """
     requested = read_cohort(spark, ids).where(F.col("subject_id").isNotNull()).select("subject_id").distinct()
     bundle = bundles.load_bundle(spark, bundle_path)
-    features = preparation.fill_missing_text(build_feature_table(ClinicalTables(spark, source), requested))
+    features = preparation.fill_missing_text(build_feature_table(ClinicalTables(spark, source), requested)).checkpoint()
     scores = bundles.score_bundle(bundle, features)
     wide = scores.join(features.select("hadm_id", "subject_id"), "hadm_id").groupBy("subject_id").pivot(
         "label", list(PROBABILITY_COLUMNS)).agg(F.first("proba"))

@@ -64,11 +64,11 @@ def design_matrix(spark: SparkSession, source: str, label: str = "mort_target")
     ft, train, _ = split_features(spark, source)
     tab = preparation.fit_tabular(train)
     txt, _ = preparation.fit_text(train, label)
-    out = None
-    for mode in preparation.MODES:
-        vec = preparation.design_vectors(mode, ft, tab, txt).select(F.lit(mode).alias("mode"), "hadm_id", "features")
-        out = vec if out is None else out.unionByName(vec)
-    return out
+    tabular = preparation.design_vectors("tabular", ft, tab, None).withColumnRenamed("features", "tabular")
+    words = preparation.design_vectors("text", ft, None, txt).withColumnRenamed("features", "text")
+    modes = {"tabular": F.col("tabular"), "text": F.col("text"), "both": F.concat("text", "tabular")}
+    rows = F.array(*[F.struct(F.lit(m).alias("mode"), modes[m].alias("features")) for m in preparation.MODES])
+    return words.join(tabular, "hadm_id").select("hadm_id", F.inline(rows)).select("mode", "hadm_id", "features")
 
 
 def _stand_in_linear(spark: SparkSession, source: str) -> DataFrame:
