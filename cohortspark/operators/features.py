@@ -14,7 +14,6 @@ admission side only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortspark.config import (
     DEFAULT_RULES, ETHNICITY_GROUPS, LABELS, MODEL_FEATURES, NOTE_COLUMNS, CohortRules,

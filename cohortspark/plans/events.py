@@ -9,7 +9,7 @@ from cohortspark.config import LABELS, MODEL_FEATURES, NOTE_COLUMNS
 from cohortspark.operators import events as ev
 from cohortspark.operators import quality
 from cohortspark.operators.cohort import eligible_first_admissions, label_columns
-from cohortspark.operators.features import KEYS, build_feature_table, eligible_window_keys
+from cohortspark.operators.features import build_feature_table, eligible_window_keys
 from cohortspark.session import scratch_dir
 from cohortspark.sources.dictionary import item_dictionary as build_item_dictionary
 from cohortspark.sources.dictionary import lab_dictionary, vital_dictionary
