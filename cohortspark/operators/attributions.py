@@ -34,3 +34,17 @@ def rank_attributions(attr: DataFrame, feature_order: Sequence[str], k: int = 20
     out = [(i + 1, r.feature, float(r.importance)) for i, r in enumerate(
         sorted(rows, key=lambda r: (-r.importance, r.pos)))]
     return spark.createDataFrame(out, "rank int, feature string, importance double")
+
+
+def linear_contributions(rows: DataFrame, weights: Sequence[float], key: str = "hadm_id") -> DataFrame:
+    """(key, attributions array<double>): weight x (value - mean over ``rows``) of each entry of ``features``."""
+    found = rows.select(F.posexplode("features").alias("pos", "x")).groupBy("pos").agg(F.avg("x").alias("mean")).collect()
+    means = {r["pos"]: r["mean"] for r in found}
+    offsets = F.array(*[F.lit(float(w) * means.get(i, 0.0)) for i, w in enumerate(weights)])
+    factors = F.array(*[F.lit(float(w)) for w in weights])
+    return rows.select(key, F.transform("features", lambda x, i: x * F.get(factors, i) - F.get(offsets, i)).alias("attributions"))
+
+
+def importance(attributed: DataFrame) -> DataFrame:
+    """(pos, importance): mean absolute attribution of each entry of ``attributions``."""
+    return attributed.select(F.posexplode("attributions").alias("pos", "x")).groupBy("pos").agg(F.avg(F.abs("x")).alias("importance"))

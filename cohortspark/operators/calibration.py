@@ -7,6 +7,9 @@ equal scores always share one fitted value.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,40 +46,56 @@ def isotonic_map(scored: DataFrame, score: str = "score", label: str = "label",
     return _fit_pooled(pooled).setPredictionCol("fitted").transform(pooled).select("score", "fitted", "weight")
 
 
-def calibrated_cv(train: DataFrame, rows: DataFrame, family: str, label: str,
-                  params: dict | None = None, k: int = CALIBRATION_FOLDS,
-                  key: str = "hadm_id", keep: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
-    """Mean over k folds of (isotonic map of fold f) applied to (model fitted without fold f).
+@dataclass
+class CalibratedModel:
+    """For each fold, the model fitted without it and the isotonic map of its scores."""
+
+    folds: list[tuple[models.FittedModel, IsotonicRegressionModel]]
 
-    Each fold's model is fitted on the other folds of ``train`` and its map on
-    the held-out fold's scores with balanced class weights of the training
-    rows.  Every row of ``rows`` is scored by all k model/map pairs through
-    narrow transformations only, then the k calibrated values are averaged.
+
+def fit_calibrated(train: DataFrame, family: str, label: str, params: dict | None = None,
+                   k: int = CALIBRATION_FOLDS, key: str = "hadm_id") -> CalibratedModel:
+    """For each of k folds: a model fitted on the others and a map from its held-out scores to labels.
+
+    The maps weigh rows by the balanced class weights of all training rows.
+    The folds are independent Spark jobs and run side by side.
     """
     folds = sampling.stratified_folds(train.select(key, label), label, k, key=key)
-    train_f = train.join(folds.select(key, "fold"), key)
+    rows = train.join(folds.select(key, "fold"), key)
     neg, pos = models.class_counts(train.select(F.col(label).alias("label")))
     weight = models.balanced_weight(neg, pos)
-    pairs = []
-    for f in range(k):
-        fitted = models.fit(train_f.where(F.col("fold") != f), family, label, params)
-        held = train_f.where(F.col("fold") == f)
-        held_scores = models.predict(fitted, held, keep=(key,)).join(
-            held.select(key, F.col(label).cast("double").alias("label")), key)
-        iso = fit_isotonic(held_scores.withColumn("weight", weight), score="proba")
-        pairs.append((fitted, iso))
-
-    out = rows
-    calibrated = []
-    for f, (fitted, iso) in enumerate(pairs):
-        raw = f"_raw{f}"
-        cal = f"_cal{f}"
+
+    def fit_fold(fold: int) -> tuple[models.FittedModel, IsotonicRegressionModel]:
+        fitted = models.fit(rows.where(F.col("fold") != fold), family, label, params)
+        held = models.predict(fitted, rows.where(F.col("fold") == fold), keep=(label,))
+        held = held.select("proba", F.col(label).cast("double").alias("label"))
+        return fitted, fit_isotonic(held.withColumn("weight", weight), score="proba")
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return CalibratedModel(list(pool.map(fit_fold, range(k))))
+
+
+def predict_calibrated(model: CalibratedModel, rows: DataFrame, keep: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
+    """(*keep, calibrated_proba): the mean over all folds of the map applied to the model's score.
+
+    Every row passes all pairs of model and map in narrow transformations.
+    """
+    out, calibrated = rows, []
+    for f, (fitted, iso) in enumerate(model.folds):
         vec = models.as_vector(fitted, out)
         out = fitted.model.setProbabilityCol(f"_prob{f}").setRawPredictionCol(f"_rawp{f}") \
             .setPredictionCol(f"_pred{f}").transform(vec)
-        out = out.withColumn(raw, models.class_one(f"_prob{f}"))
-        out = iso.setFeaturesCol(raw).setPredictionCol(cal).transform(out)
+        out = out.withColumn(f"_raw{f}", models.class_one(f"_prob{f}"))
+        out = iso.setFeaturesCol(f"_raw{f}").setPredictionCol(f"_cal{f}").transform(out)
         out = out.drop("vector", f"_prob{f}", f"_rawp{f}", f"_pred{f}")
-        calibrated.append(F.col(cal))
+        calibrated.append(F.col(f"_cal{f}"))
     mean = sum(calibrated[1:], calibrated[0]) / F.lit(float(len(calibrated)))
-    return out.select(*keep, mean.alias("proba"))
+    return out.select(*keep, mean.alias("calibrated_proba"))
+
+
+def calibrated_cv(train: DataFrame, rows: DataFrame, family: str, label: str,
+                  params: dict | None = None, k: int = CALIBRATION_FOLDS,
+                  key: str = "hadm_id", keep: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
+    """(*keep, proba): calibrated probabilities of ``rows`` from k folds of ``train``."""
+    model = fit_calibrated(train, family, label, params, k, key)
+    return predict_calibrated(model, rows, keep).withColumnRenamed("calibrated_proba", "proba")

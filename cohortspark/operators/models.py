@@ -35,6 +35,7 @@ DEFAULT_PARAMS = {
 GRIDS = {"logistic": LOGISTIC_GRID, "boosted_trees": BOOSTED_GRID, "random_forest": FOREST_GRID}
 
 SEED = 42
+BOOSTING_ROUNDS = 100
 
 
 @dataclass
@@ -99,7 +100,7 @@ def fit(train: DataFrame, family: str, label: str, params: dict | None = None) -
     elif family == "boosted_trees":
         est = GBTClassifier(
             featuresCol="vector", labelCol="label", weightCol="weight",
-            maxIter=100, stepSize=0.3, maxDepth=params["max_depth"],
+            maxIter=params.get("rounds", BOOSTING_ROUNDS), stepSize=0.3, maxDepth=params["max_depth"],
             featureSubsetStrategy="all" if params["column_share"] >= 1.0 else str(params["column_share"]),
             seed=SEED,
         )
@@ -128,7 +129,7 @@ def class_one(probability: str = "probability") -> F.Column:
 
 def predict(fitted: FittedModel, rows: DataFrame, keep: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
     """Class-1 probability and predicted class of each row; rows are scored independently."""
-    scored = fitted.model.transform(as_vector(fitted, rows.select(*keep, "features")))
+    scored = fitted.model.transform(as_vector(fitted, rows.select(*dict.fromkeys((*keep, "features")))))
     proba = class_one()
     return scored.select(
         *keep,

@@ -80,20 +80,24 @@ def apply_text(state: TextState, df: DataFrame, key: str = "hadm_id") -> DataFra
     return text.text_vectors(weights, state.terms, rows, key)
 
 
+def tabular_vectors(state: TabularState, df: DataFrame, key: str = "hadm_id") -> DataFrame:
+    """(key, tab_features): the imputed and scaled features as one array."""
+    return apply_tabular(state, df, key).select(key, F.array(*state.cols).cast("array<double>").alias("tab_features"))
+
+
 def design_vectors(mode: str, df: DataFrame, tabular: TabularState | None, text_state: TextState | None,
-                   key: str = "hadm_id") -> DataFrame:
-    """(key, features array<double>) for tabular, text or both (text first)."""
+                   key: str = "hadm_id", scaled: DataFrame | None = None) -> DataFrame:
+    """(key, features array<double>) for tabular, text or both (text first).
+
+    ``scaled`` holds the ``tabular_vectors`` of ``df`` where they are known already.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    parts = []
-    if mode in ("text", "both"):
-        parts.append(apply_text(text_state, df, key))
-    if mode in ("tabular", "both"):
-        tab = apply_tabular(tabular, df, key)
-        parts.append(tab.select(key, F.array(*[F.col(c) for c in tabular.cols]).alias("tab_features")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, key)
-    cols = [c for c in ("text_features", "tab_features") if c in out.columns]
-    feats = F.concat(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
-    return out.select(key, feats.cast("array<double>").alias("features"))
+    if mode != "text":
+        scaled = scaled or tabular_vectors(tabular, df, key)
+    if mode == "tabular":
+        return scaled.select(key, F.col("tab_features").alias("features"))
+    texts = apply_text(text_state, df, key)
+    if mode == "text":
+        return texts.select(key, F.col("text_features").cast("array<double>").alias("features"))
+    return texts.join(scaled, key).select(key, F.concat("text_features", "tab_features").cast("array<double>").alias("features"))

@@ -191,3 +191,65 @@ def forest_attributions(rows: DataFrame, model, feature_names: Sequence[str], ke
 
     parts = explained.cogroup(background).applyInPandas(explain, f"{key} bigint, feature string, part double")
     return parts.groupBy(key, "feature").agg((F.sum("part") / F.lit(float(max(1, total)))).alias("attribution"))
+
+
+def pattern_shares(width: int) -> np.ndarray:
+    """Shapley share of each feature of a path for an explained and a background row, by their patterns.
+
+    A row's pattern has bit i set if the row satisfies all tests of the path's i-th feature.
+    """
+    codes = np.arange(1 << width)
+    bits = (codes[:, None] >> np.arange(width)) & 1 == 1
+    own, other = bits[:, None] & ~bits[None], ~bits[:, None] & bits[None]
+    a, b = own.sum(2), other.sum(2)
+    fact = np.array([math.factorial(i) for i in range(width + 1)], float)
+    reach = (codes[:, None] | codes[None]) == (1 << width) - 1
+    gain = np.where(reach, fact[np.maximum(a - 1, 0)] * fact[b] / fact[a + b], 0.0)
+    loss = np.where(reach, fact[a] * fact[np.maximum(b - 1, 0)] / fact[a + b], 0.0)
+    return own * gain[:, :, None] - other * loss[:, :, None]
+
+
+def boosted_attributions(rows: DataFrame, model, key: str = "hadm_id") -> DataFrame:
+    """(key, attributions array<double>) of the log-odds of boosted trees, with all of ``rows`` as the background.
+
+    On a path, rows matter only by their pattern: which of the path's features
+    they satisfy.  One pass over ``rows`` counts the patterns, at most 2^depth
+    for each path; a second looks up what each row's own pattern earns against
+    them.  So the work grows with the rows, not with their pairs.
+    """
+    paths = [p for p in _compiled(boosted_tree_paths(model)) if len(p[1])]
+
+    def patterns(values: np.ndarray, path: tuple) -> np.ndarray:
+        _, feats, thr, left, distinct, slot = path
+        return _follows(values, feats, thr, left, slot, len(distinct)) @ (1 << np.arange(len(distinct)))
+
+    def count(batches):
+        totals = [np.zeros(1 << len(p[4]), np.int64) for p in paths]
+        for pdf in batches:
+            values = np.array(pdf["features"].tolist(), float)
+            if len(values):
+                for total, path in zip(totals, paths):
+                    total += np.bincount(patterns(values, path), minlength=len(total))
+        for k, total in enumerate(totals):
+            seen = np.flatnonzero(total)
+            yield pd.DataFrame({"path": k, "pattern": seen, "n": total[seen]})
+
+    rows = rows.select(key, "features")
+    found = rows.select("features").mapInPandas(count, "path int, pattern int, n bigint")
+    found = found.groupBy("path", "pattern").agg(F.sum("n").alias("n")).toPandas()
+    background = [np.zeros(1 << len(p[4])) for p in paths]
+    for path, pattern, n in found.itertuples(index=False):
+        background[path][pattern] = n
+    shares = {width: pattern_shares(width) for width in {len(p[4]) for p in paths}}
+    earned = [p[0] * np.einsum("xzi,z->xi", shares[len(p[4])], n / max(1.0, n.sum())) for p, n in zip(paths, background)]
+
+    def explain(batches):
+        for pdf in batches:
+            if len(pdf):
+                values = np.array(pdf["features"].tolist(), float)
+                phi = np.zeros(values.shape)
+                for path, table in zip(paths, earned):
+                    phi[:, path[4]] += table[patterns(values, path)]
+                yield pd.DataFrame({key: pdf[key], "attributions": list(phi)})
+
+    return rows.mapInPandas(explain, f"{key} bigint, attributions array<double>")

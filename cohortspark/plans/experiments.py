@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.config import LABELS
+from cohortspark.config import LABELS, MODEL_FEATURES
 from cohortspark.operators import bundle as bundles
 from cohortspark.operators import evaluation as ev
-from cohortspark.operators import models, preparation, sampling, text
+from cohortspark.operators import attributions, models, preparation, sampling, shapley, text
 from cohortspark.operators.features import build_feature_table
 from cohortspark.plans.events import materialized_feature_table
 from cohortspark.plans.models import tune
@@ -129,53 +131,120 @@ def experiment_designs(splits: DataFrame, folds: int) -> tuple[DataFrame, prepar
 
 
 def design_of(wide: DataFrame, mode: str, label: str) -> DataFrame:
-    """(split, label, fold, features) of one mode and label."""
+    """(hadm_id, split, label, fold, features) of one mode and label."""
     parts = {"tabular": ["tab_features"], "text": [f"text_{label}"], "both": [f"text_{label}", "tab_features"]}[mode]
-    return wide.select("split", label, F.col(f"fold_{label}").alias("fold"), F.concat(*parts).alias("features"))
+    return wide.select("hadm_id", "split", label, F.col(f"fold_{label}").alias("fold"), F.concat(*parts).alias("features"))
 
 
-def run_risk_experiments(spark: SparkSession, source: str, output: str | None = None,
-                         parallelism: int | None = None, folds: int = 3) -> DataFrame:
-    """Eighteen runs (3 modes x 2 families x 3 labels): tuned, refit, evaluated; each bundle saved.
+def tuned_models(designs: dict, runs: list[tuple], folds: int, parallelism: int) -> dict[tuple, models.FittedModel]:
+    """The best grid setting of each run (mode, family, label), refit on all training rows of ``designs[mode, label]``.
 
-    All fits of all grids are independent Spark jobs and share one pool of
-    ``parallelism`` threads (default: the cluster's cores, 32 at most).
-    Bundles go to ``output`` (default: a fresh folder under the checkpoint
-    root), one folder per mode and family.
+    All fits of all grids are independent Spark jobs and share one pool of threads.
     """
-    output = output or scratch_dir(spark, "bundles")
-    parallelism = parallelism or min(32, spark.sparkContext.defaultParallelism)
-    splits = prepare_splits(materialized_feature_table(spark, source)).checkpoint()
-    wide, tabular, states = experiment_designs(splits, folds)
-    runs = [(mode, family, label) for mode in preparation.MODES for family in FAMILIES for label in LABELS]
-    designs = {(mode, label): design_of(wide, mode, label) for mode in preparation.MODES for label in LABELS}
+    train = {k: rows.where(F.col("split") == "train") for k, rows in designs.items()}
     # The longest fits start first.
     tasks = sorted(((run, i, fold) for run in runs for i in range(len(models.GRIDS[run[1]])) for fold in range(folds)),
                    key=lambda t: (t[0][1] == "logistic", -models.GRIDS[t[0][1]][t[1]].get("max_depth", 0)))
 
     def validate(task: tuple) -> float:
         (mode, family, label), setting, fold = task
-        train = designs[mode, label].where(F.col("split") == "train")
-        return models.fold_metric(train, family, label, models.GRIDS[family][setting], fold)
+        return models.fold_metric(train[mode, label], family, label, models.GRIDS[family][setting], fold)
 
-    def refit(run: tuple) -> tuple[models.FittedModel, tuple]:
+    def refit(run: tuple) -> models.FittedModel:
         mode, family, label = run
         results, best = models.best_setting(models.GRIDS[family], {t[1:]: s for t, s in scores.items() if t[0] == run})
-        params = results[best]["params"]
-        fitted = models.fit(designs[mode, label].where(F.col("split") == "train"), family, label, params)
-        m = test_metrics(fitted, designs[mode, label], label)
-        return fitted, (*run, models.setting_text(params), *(m[c] for c in METRICS))
+        return models.fit(train[mode, label], family, label, results[best]["params"])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = dict(zip(tasks, pool.map(validate, tasks)))
-        done = dict(zip(runs, pool.map(refit, runs)))
+        return dict(zip(runs, pool.map(refit, runs)))
+
+
+def fit_threads(spark: SparkSession, parallelism: int | None) -> int:
+    """How many fits run side by side: by default one for each core of the cluster, 32 at most."""
+    return parallelism or min(32, spark.sparkContext.defaultParallelism)
+
+
+@dataclass
+class Experiments:
+    """The fitted model of each run (mode, family, label), its design, the terms of each label and the metrics."""
+
+    fitted: dict[tuple, models.FittedModel]
+    designs: dict[tuple, DataFrame]
+    terms: dict[str, list[str]]
+    metrics: DataFrame
+
+
+def fit_experiments(spark: SparkSession, source: str, output: str, parallelism: int | None, folds: int) -> Experiments:
+    """Tunes, refits and evaluates all eighteen runs and saves their bundles, one folder per mode and family."""
+    splits = prepare_splits(materialized_feature_table(spark, source)).checkpoint()
+    wide, tabular, states = experiment_designs(splits, folds)
+    runs = [(mode, family, label) for mode in preparation.MODES for family in FAMILIES for label in LABELS]
+    designs = {(mode, label): design_of(wide, mode, label) for mode in preparation.MODES for label in LABELS}
+    fitted = tuned_models(designs, runs, folds, fit_threads(spark, parallelism))
+
+    def evaluate(run: tuple) -> tuple:
+        m = test_metrics(fitted[run], designs[run[0], run[2]], run[2])
+        return (*run, models.setting_text(fitted[run].params), *(m[c] for c in METRICS))
+
+    with ThreadPoolExecutor(max_workers=fit_threads(spark, parallelism)) as pool:
+        metrics = spark.createDataFrame(list(pool.map(evaluate, runs)), EXPERIMENT_SCHEMA)
     for mode in preparation.MODES:
         for family in FAMILIES:
             parts = {label: bundles.LabelModel(
-                tabular if mode != "text" else None, states[label] if mode != "tabular" else None, done[mode, family, label][0]
+                tabular if mode != "text" else None, states[label] if mode != "tabular" else None, fitted[mode, family, label]
             ) for label in LABELS}
             bundles.save_bundle(bundles.Bundle(mode, parts), f"{output}/{mode}-{family}")
-    return spark.createDataFrame([metrics for _, metrics in done.values()], EXPERIMENT_SCHEMA)
+    return Experiments(fitted, designs, {label: state.terms for label, state in states.items()}, metrics)
+
+
+def run_risk_experiments(spark: SparkSession, source: str, output: str | None = None,
+                         parallelism: int | None = None, folds: int = 3) -> DataFrame:
+    """Eighteen runs (3 modes x 2 families x 3 labels): tuned, refit, evaluated; each bundle saved.
+
+    Bundles go to ``output`` (default: a fresh folder under the checkpoint
+    root), one folder per mode and family.
+    """
+    return fit_experiments(spark, source, output or scratch_dir(spark, "bundles"), parallelism, folds).metrics
+
+
+def run_attributions(fitted: models.FittedModel, test: DataFrame) -> DataFrame:
+    """(hadm_id, attributions) of a model's log-odds for every test row, with all test rows as the background."""
+    if fitted.family == "logistic":
+        return attributions.linear_contributions(test, fitted.model.coefficients.toArray())
+    return shapley.boosted_attributions(test, fitted.model)
+
+
+def explain_risk_experiments(spark: SparkSession, source: str, output: str | None = None,
+                             parallelism: int | None = None, folds: int = 3, top: int = 20) -> DataFrame:
+    """The ``top`` features and note terms that move each run's test predictions most.
+
+    Importance is the mean absolute attribution over the test rows; equal ones
+    go by their place in the model input.  Bundles, ``metrics`` and
+    ``attributions`` are kept side by side in ``output`` (default: a fresh
+    folder under the checkpoint root).
+    """
+    output = output or scratch_dir(spark, "explained")
+    done = fit_experiments(spark, source, output, parallelism, folds)
+
+    def ranked(run: tuple) -> DataFrame:
+        mode, family, label = run
+        terms = done.terms[label] if mode != "tabular" else []
+        names = terms + (MODEL_FEATURES if mode != "text" else [])
+        test = done.designs[mode, label].where(F.col("split") == "test")
+        found = attributions.importance(run_attributions(done.fitted[run], test))
+        return found.select(
+            F.lit(mode).alias("mode"), F.lit(family).alias("model"), F.lit(label).alias("label"), "pos",
+            F.when(F.col("pos") < len(terms), "text").otherwise("tabular").alias("source"),
+            F.get(F.array(*map(F.lit, names)), F.col("pos")).alias("feature"), "importance")
+
+    with ThreadPoolExecutor(max_workers=fit_threads(spark, parallelism)) as pool:
+        found = reduce(DataFrame.unionByName, pool.map(ranked, done.fitted))
+    place = F.row_number().over(Window.partitionBy("mode", "model", "label").orderBy(F.desc("importance"), "pos"))
+    found = found.withColumn("rank", place).where(F.col("rank") <= top)
+    done.metrics.write.parquet(f"{output}/metrics")
+    found.select("mode", "model", "label", "rank", "source", "feature", "importance").write.parquet(f"{output}/attributions")
+    return spark.read.parquet(f"{output}/attributions")
 
 
 def train_bundle(spark: SparkSession, source: str, path: str, mode: str = "tabular",

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cohortspark.config import LABELS
 from cohortspark.operators import bundle as bundles
 from cohortspark.operators import models, preparation
-from cohortspark.plans import experiments
+from cohortspark.plans import experiments, final_models
 from cohortspark.plans.events import materialized_feature_table
+from cohortspark.sources.tables import ClinicalTables
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,7 @@ def test_scoring_requested_ids_keeps_unknown_ids_and_collapses_repeats(spark, sf
 
 
 def test_experiments_return_every_run_and_save_every_bundle(spark, sf001, monkeypatch):
-    monkeypatch.setattr(models, "GRIDS", {"logistic": [{"C": 1.0}, {"C": 10.0}], "boosted_trees": [{"max_depth": 2, "column_share": 1.0}]})
+    monkeypatch.setattr(models, "GRIDS", {"logistic": [{"C": 1.0}, {"C": 10.0}], "boosted_trees": [{"max_depth": 2, "column_share": 1.0, "rounds": 10}]})
     path = tempfile.mkdtemp(prefix="bundles-")
     runs = experiments.run_risk_experiments(spark, sf001, path, folds=2).collect()
     wanted = {(m, f, label) for m in preparation.MODES for f in experiments.FAMILIES for label in LABELS}
@@ -87,3 +88,40 @@ def test_experiments_return_every_run_and_save_every_bundle(spark, sf001, monkey
     for mode in preparation.MODES:
         for family in experiments.FAMILIES:
             assert set(bundles.load_bundle(spark, f"{path}/{mode}-{family}").parts) == set(LABELS)
+
+
+SHORT_GRIDS = {"logistic": [{"C": 1.0}], "boosted_trees": [{"max_depth": 2, "column_share": 1.0, "rounds": 3}]}
+
+
+def test_every_run_is_explained_beside_its_metrics(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "GRIDS", SHORT_GRIDS)
+    path = tempfile.mkdtemp(prefix="explained-")
+    found = experiments.explain_risk_experiments(spark, sf001, path, folds=2).toPandas()
+    runs = found.sort_values("rank").groupby(["mode", "model", "label"])
+    assert len(runs) == 18 and spark.read.parquet(f"{path}/metrics").count() == 18
+    for (mode, _, _), run in runs:
+        assert run["rank"].tolist() == list(range(1, 21)) and run.importance.is_monotonic_decreasing and (run.importance >= 0).all()
+        assert not run.duplicated(["source", "feature"]).any()
+        assert mode == "both" or set(run.source) == {mode}
+
+
+def test_final_models_are_saved_with_calibration_and_judged_on_unseen_patients(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "GRIDS", SHORT_GRIDS)
+    splits = experiments.prepare_splits(materialized_feature_table(spark, sf001)).checkpoint()
+    bundle, path = final_models.fit_final_models(splits, folds=2), tempfile.mkdtemp(prefix="final-")
+    bundles.save_bundle(bundle, path)
+    before, after = (
+        {(r.label, r.hadm_id): (r.proba, r.calibrated_proba) for r in bundles.score_bundle(b, splits).collect()}
+        for b in (bundle, bundles.load_bundle(spark, path))
+    )
+    assert before == after and len(before) == 3 * splits.count()
+    assert all(0.0 <= p <= 1.0 for pair in before.values() for p in pair)
+
+    output = f"{path}/unseen"
+    found = {r.label: r for r in final_models.evaluate_unseen_patients(spark, sf001, path, output).collect()}
+    listed = {r.subject_id for r in ClinicalTables(spark, sf001).cohort.collect()}
+    scored = [r.subject_id for r in spark.read.parquet(output).collect()]
+    assert scored and len(set(scored)) == len(scored) and not listed & set(scored)
+    assert set(found) == set(LABELS)
+    for r in found.values():
+        assert r.n == len(scored) == r.tp + r.fp + r.tn + r.fn and r.positives == r.tp + r.fn

@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from cohortspark.operators import shapley
+from cohortspark.operators import attributions, shapley
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +95,22 @@ def test_forest_attributions_add_up_over_blocks(spark, small_gbt):
         sums = found.groupby("hadm_id").attribution.sum()
         assert all(sums[i] == pytest.approx(p - base, abs=1e-9) for i, p in proba.items())
         assert found.groupby("feature").attribution.sum().tolist() == pytest.approx([0.0] * 4, abs=1e-9)
+
+
+def test_pattern_counts_give_the_same_values_as_all_pairs(spark, small_gbt):
+    model, x = small_gbt
+    rows = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "hadm_id long, features array<double>")
+    found = {r.hadm_id: r.attributions for r in shapley.boosted_attributions(rows.repartition(5), model).collect()}
+    expected = shapley.shapley_matrix(x, x, shapley.boosted_tree_paths(model))
+    assert np.array([found[i] for i in range(len(x))]) == pytest.approx(expected, abs=1e-9)
+    assert shapley.boosted_attributions(rows.where("hadm_id < 0"), model).count() == 0
+
+
+def test_linear_contributions_sum_to_margin_minus_mean_margin(spark):
+    x, w = np.arange(12.0).reshape(4, 3) ** 2, np.array([0.5, -2.0, 0.0])
+    rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "hadm_id long, features array<double>")
+    found = attributions.linear_contributions(rows, w)
+    sums = {r.hadm_id: sum(r.attributions) for r in found.collect()}
+    assert [sums[i] for i in range(4)] == pytest.approx(x @ w - (x @ w).mean())
+    by_feature = {r.pos: r.importance for r in attributions.importance(found).collect()}
+    assert [by_feature[i] for i in range(3)] == pytest.approx(np.abs((x - x.mean(0)) * w).mean(0))
