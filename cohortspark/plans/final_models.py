@@ -19,8 +19,9 @@ from cohortspark.sources.tables import ClinicalTables
 MODE, FAMILY = "both", "boosted_trees"
 
 
-def fit_final_models(splits: DataFrame, calibrated: bool = True, folds: int = 3, parallelism: int | None = None) -> bundles.Bundle:
-    """Boosted trees for each label, tuned and fitted on the training rows of ``splits``; ``calibrated`` adds calibrated versions."""
+def fit_final_models(splits: DataFrame, folds: int = 3, calibration_folds: int = calibration.CALIBRATION_FOLDS,
+                     parallelism: int | None = None) -> bundles.Bundle:
+    """Boosted trees for each label, tuned and fitted on the training rows of ``splits``, with calibrated versions unless ``calibration_folds`` is 0."""
     wide, tabular, states = experiments.experiment_designs(splits, folds)
     designs = {(MODE, label): experiments.design_of(wide, MODE, label) for label in LABELS}
     threads = experiments.fit_threads(splits.sparkSession, parallelism)
@@ -28,7 +29,8 @@ def fit_final_models(splits: DataFrame, calibrated: bool = True, folds: int = 3,
 
     def calibrate(label: str) -> calibration.CalibratedModel | None:
         train = designs[MODE, label].where(F.col("split") == "train").drop("fold")
-        return calibration.fit_calibrated(train, FAMILY, label, fitted[MODE, FAMILY, label].params) if calibrated else None
+        params = fitted[MODE, FAMILY, label].params
+        return calibration.fit_calibrated(train, FAMILY, label, params, calibration_folds) if calibration_folds else None
 
     with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
         maps = dict(zip(LABELS, pool.map(calibrate, LABELS)))
@@ -63,7 +65,7 @@ def evaluate_unseen_patients(spark: SparkSession, source: str, bundle: str | Non
     if not bundle:
         bundle = scratch_dir(spark, "final-models")
         splits = experiments.prepare_splits(materialized_feature_table(spark, source)).checkpoint()
-        bundles.save_bundle(fit_final_models(splits, calibrated=False), bundle)
+        bundles.save_bundle(fit_final_models(splits, calibration_folds=0), bundle)
     output = output or scratch_dir(spark, "unseen-patients")
     tables = ClinicalTables(spark, source)
     experiments.score_patients(spark, source, bundle, unseen_patients(tables)).write.parquet(output)

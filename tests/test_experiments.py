@@ -108,7 +108,7 @@ def test_every_run_is_explained_beside_its_metrics(spark, sf001, monkeypatch):
 def test_final_models_are_saved_with_calibration_and_judged_on_unseen_patients(spark, sf001, monkeypatch):
     monkeypatch.setattr(models, "GRIDS", SHORT_GRIDS)
     splits = experiments.prepare_splits(materialized_feature_table(spark, sf001)).checkpoint()
-    bundle, path = final_models.fit_final_models(splits, folds=2), tempfile.mkdtemp(prefix="final-")
+    bundle, path = final_models.fit_final_models(splits, folds=2, calibration_folds=2), tempfile.mkdtemp(prefix="final-")
     bundles.save_bundle(bundle, path)
     before, after = (
         {(r.label, r.hadm_id): (r.proba, r.calibrated_proba) for r in bundles.score_bundle(b, splits).collect()}
