@@ -1,66 +1,65 @@
-"""Balanced label propagation: shards of equal row counts that keep linked documents together."""
+"""Shards of equal row counts that keep copies together: groups of copies are packed largest first."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.tables import settle
+from cohortspark.llm.tables import lookup, settle
 from cohortspark.operators.ordering import hash_rank
 
 LINK = ["text_hash", "text_crc32", "size"]
+PLAN = ["members", "low", "high", "first", "last", "shard"]
 
 
-def per_shard(df: DataFrame, column: str, shards: int) -> list[int]:
-    """Rows of ``df`` for each value 0..shards-1 of ``column``."""
-    found = {r[0]: r[1] for r in df.groupBy(column).count().collect()}
-    return [found.get(s, 0) for s in range(shards)]
-
-
-def of_shard(values: list[float], shard: str) -> Column:
+def of_shard(values: list[int], shard: str) -> Column:
     return F.get(F.array(*map(F.lit, values)), F.col(shard))
 
 
-def gather_links(linked: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
-    """Moves the rows of ``linked`` towards the shards where most of their neighbours are.
+def pack(sizes: Iterable[tuple[int, int]], room: list[int]) -> list[tuple[int, ...]]:
+    """Packs groups into shards, given (members, number of groups) for each size; takes what they fill from ``room``.
 
-    Links are held as groups, a row being linked with all others of its group,
-    so a round joins rows with one row per group instead of with each
-    neighbour. A group that needs more than a shard's quota gathers in as many
-    shards as it fills. A shard accepts moves at random up to its free quota,
-    small groups as a whole; once it is full, what it holds of a large
-    group stays there and the rest gathers elsewhere.
+    Each row of the plan puts the members ``first`` to ``last`` of the groups
+    ``low`` to ``high`` of one size into a shard (ends are exclusive). Large
+    groups go first, and those of one size are spread over all shards with
+    room for them. A group is cut only when no shard can hold it whole. It then
+    fills up the emptiest shards, so fewer groups are cut than there are shards.
     """
-    rows = linked.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(shards)).cast("int"))
-    load = [0] * shards
-    for turn in range(rounds):
-        free = of_shard([n < 0.98 * quota for n in load], "shard")
-        counts = rows.groupBy(*LINK, "shard").agg(F.count("*").alias("n"))
-        place = F.struct((-F.col("n")).alias("n"), F.hash("shard", *LINK).alias("tie"), "shard")
-        needed = F.ceil(F.sum(F.when(free, F.col("n")).otherwise(0)) / F.lit(quota)).cast("int")
-        homes = F.slice(F.array_sort(F.collect_list(F.when(free, place))), F.lit(1), needed)["shard"]
-        groups = counts.groupBy(*LINK).agg(homes.alias("homes"), F.sum("n").alias("members"))
-        home = F.get("homes", F.pmod(F.hash("doc_id"), F.greatest(F.size("homes"), F.lit(1))))
-        stays = F.array_contains("homes", F.col("shard")) | ~free & (F.col("members") * 2 > quota)
-        rows = settle(rows.join(groups, LINK).withColumn("wish", F.when(~stays, home)).drop("homes"))
-        rows = rows.withColumn("wish", F.coalesce("wish", "shard"))
-        load, asked = per_shard(rows, "shard", shards), per_shard(rows.where("wish <> shard"), "wish", shards)
-        if not sum(asked):
-            return rows.drop("wish", "members")
-        accepted = [min(1.0, max(0, quota - a) / max(1, b)) for a, b in zip(load, asked)]
-        who = F.when(F.col("members") * 20 < quota, F.hash(F.lit(turn), *LINK)).otherwise(F.hash(F.lit(turn), "doc_id"))
-        moves = F.pmod(who, F.lit(1_000_000)) / 1e6 < of_shard(accepted, "wish")
-        rows = rows.withColumn("shard", F.when(moves, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "members")
-        load = per_shard(rows, "shard", shards)
-    return rows
-
-
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
+    plan = []
+    for members, groups in sorted(sizes, reverse=True):
+        low = 0
+        while low < groups:
+            emptiest = sorted(range(len(room)), key=lambda s: -room[s])
+            fitting = [s for s in emptiest if room[s] >= members]
+            share = -(-(groups - low) // max(1, len(fitting)))
+            for s in fitting:
+                high = low + min(share, room[s] // members, groups - low)
+                if high > low:
+                    plan.append((members, low, high, 0, members, s))
+                    room[s] -= (high - low) * members
+                    low = high
+            if not fitting:
+                first = 0
+                for s in emptiest:
+                    last = first + min(room[s], members - first)
+                    if last > first:
+                        plan.append((members, low, low + 1, first, last, s))
+                        room[s] -= last - first
+                        first = last
+                low += 1
+    return plan
+
+
+def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """A shard and a slot in it for each row of ``docs`` (doc_id, text).
 
     Row counts of shards are at most one apart, and slots are gapless from 0.
-    Documents of equal text are linked and share a shard as far as it holds
-    them; all others fill the shards up. Null texts count as empty. Rows that
+    Documents of equal text share a shard; fewer groups of them than there are
+    shards are cut, and only where no shard has room for the whole group. All
+    other documents fill the shards up. Null texts count as empty. Rows that
     repeat an id are placed each for itself. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -72,18 +71,29 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataF
     )
     rows = settle(rows)
     total = rows.count()
-    groups = settle(rows.groupBy(*LINK).count().where("count > 1").drop("count"))
-    linked = settle(gather_links(rows.join(groups, LINK, "left_semi"), max(1, total // shards), shards, rounds))
+    groups = rows.groupBy(*LINK).agg(F.count("*").alias("members")).where("members > 1")
+    groups = settle(hash_rank(groups, LINK, "group", ["members"], "turn", total))
 
-    key = ["doc_id", "size", "text_crc32"]
+    # Sizes that differ add up to the row count at most, so there are few of them.
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    taken = [min(q, n) for q, n in zip(quotas, per_shard(linked, "shard", shards))]
-    seated = settle(hash_rank(linked, key, "slot", ["shard"], "slot", total))
-    held = seated.where(F.col("slot") < of_shard(quotas, "shard")).select(*key, "shard", "slot")
-    loose = seated.where(F.col("slot") >= of_shard(quotas, "shard")).select(*key)
-    loose = settle(loose.union(rows.join(groups, LINK, "left_anti").select(*key)))
-    free = [sum(q - t for q, t in zip(quotas[:s], taken)) for s in range(shards + 1)]
-    ranked = hash_rank(loose, key, "free", rank_col="place", rows=total)
+    room = list(quotas)
+    plan = pack([tuple(r) for r in groups.groupBy("members").count().collect()], room)
+    columns = [pa.array([p[k] for p in plan], pa.int64()) for k in range(len(PLAN))]
+    plan = docs.sparkSession.createDataFrame(pa.table(columns, PLAN))
+    homes = groups.join(F.broadcast(plan), "members").where("turn >= low and turn < high")
+    homes = settle(homes.select(*LINK, "first", "last", "shard", (F.col("last") - F.col("first") < F.col("members")).alias("cut")))
+
+    key = ["doc_id", "size", "text_crc32"]
+    whole = rows.join(lookup(homes.where("not cut").select(*LINK, "shard")), LINK).select(*key, "shard")
+    pieces = F.broadcast(homes.where("cut"))
+    cut = hash_rank(rows.join(F.broadcast(pieces.select(*LINK).distinct()), LINK), key, "member", LINK, "member", total)
+    cut = cut.join(pieces, LINK).where("member >= first and member < last").select(*key, "shard")
+    held = hash_rank(settle(whole.union(cut)), key, "slot", ["shard"], "slot", total).select(*key, "shard", "slot")
+
+    taken = [q - r for q, r in zip(quotas, room)]
+    free = [sum(room[:s]) for s in range(shards + 1)]
+    single = settle(rows.join(lookup(groups.select(*LINK)), LINK, "left_anti").select(*key))
+    ranked = hash_rank(single, key, "free", rank_col="place", rows=total)
     # The places from free[s] on lie in shard s, after the rows that it holds.
     shard = sum((F.when(F.col("place") >= n, 1).otherwise(0) for n in free[1:-1]), F.lit(0))
     ranked = ranked.withColumn("shard", shard.cast("int"))
