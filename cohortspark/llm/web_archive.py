@@ -2,8 +2,9 @@
 
 A payload longer than a chunk becomes a first record and continuation records,
 as the WARC standard provides. Every record is one row of Spark's text writer
-and reader, so no task holds more of a payload than a chunk at a time, and
-digests of long payloads are carried from chunk to chunk. The reader splits
+and reader. Reading holds no more of a payload than a chunk at a time, and
+digests of long payloads are carried from chunk to chunk; writing cuts up one
+whole payload at a time. The reader splits
 archives at the line that starts each record; the writer cuts payloads that
 hold the text of this line in two within it, so archives read back exactly.
 """
@@ -51,6 +52,21 @@ def chunks(payload: Column, size: int) -> Column:
     return F.when(whole, F.array(payload)).otherwise(F.flatten(F.transform(pieces, cut)))
 
 
+def segments(pages: DataFrame, chunk: int) -> DataFrame:
+    """A row for each chunk of the records of ``pages``, with the length of the whole payload but not the payload."""
+    payload = F.coalesce("html", F.lit(""))
+    origins = pages.groupBy(base32_sha1(payload).alias("digest")).agg(F.max("page_id").alias("origin"))
+    rows = pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"))
+    rows = rows.join(lookup(settle(origins)), "digest").withColumn("row", F.monotonically_increasing_id())
+    response = F.col("page_id").eqNullSafe(F.col("origin"))
+    origin = record_uri(F.col("origin"), F.col("digest"))
+    name = F.when(response, origin).otherwise(record_uri(F.col("page_id"), F.col("digest"), F.col("row")))
+    parts = F.when(response, chunks(F.col("payload"), chunk)).otherwise(F.array(F.lit("")))
+    rows = rows.select("*", F.octet_length("payload").alias("length"), response.alias("response"), name.alias("name"), parts.alias("pieces"))
+    rows = rows.drop("payload").withColumn("parts", F.size("pieces"))
+    return rows.select("*", F.posexplode("pieces").alias("k", "part")).drop("pieces")
+
+
 def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK) -> None:
     """Writes a record for each row of ``pages`` (page_id, url, html) to gzip archives in the new ``folder``.
 
@@ -60,15 +76,8 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK) -> None:
     that repeat id and payload of a response are responses with its record id,
     told apart by their ``Row`` field.
     """
-    payload = F.coalesce("html", F.lit(""))
-    origins = pages.groupBy(base32_sha1(payload).alias("digest")).agg(F.max("page_id").alias("origin"))
-    rows = pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"))
-    rows = rows.join(lookup(settle(origins)), "digest").withColumn("row", F.monotonically_increasing_id())
-    response = F.col("page_id").eqNullSafe(F.col("origin"))
+    parts = segments(pages, chunk)
     origin = record_uri(F.col("origin"), F.col("digest"))
-    name = F.when(response, origin).otherwise(record_uri(F.col("page_id"), F.col("digest"), F.col("row")))
-    parts = F.when(response, chunks(F.col("payload"), chunk)).otherwise(F.array(F.lit("")))
-    parts = rows.select("*", response.alias("response"), name.alias("name"), F.size(parts).alias("parts"), F.posexplode(parts).alias("k", "part"))
 
     def field(key: str, value: Column) -> Column:
         return F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit(END))
@@ -77,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK) -> None:
     kind = F.when(~first, "continuation").when(F.col("response"), "response").otherwise("revisit")
     block = F.concat(F.when(first, F.lit(HTTP)).otherwise(""), "part")
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\p{Cntrl}\s]", "")
-    total = F.octet_length("payload") + len(HTTP)
+    total = F.col("length") + len(HTTP)
     head = [
         field("WARC-Type", kind),
         field("WARC-Record-ID", F.when(first, F.col("name")).otherwise(record_uri(F.col("name"), F.col("row"), F.col("k")))),
