@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.llm import decontamination, language_id, page_text, quality, sharding, shingle_join, source_mix, toxicity
-from cohortspark.llm import vector_search, web_archive
+from cohortspark.llm import token_alignment, vector_search, web_archive
 from cohortspark.llm.tables import read
 from cohortspark.session import scratch_dir
 
@@ -60,3 +60,8 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """The benchmark items that every document repeats, and how many of its words they cover."""
     return decontamination.contamination(read(spark, source, "documents"), read(spark, source, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document and over the corpus."""
+    return token_alignment.alignment_report(read(spark, source, "documents"))
