@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.llm import decontamination, language_id, page_text, quality, sharding, shingle_join, source_mix, toxicity
-from cohortspark.llm import token_alignment, vector_search, web_archive
+from cohortspark.llm import decontamination, language_id, page_text, personal_data, quality, sharding, shingle_join, source_mix
+from cohortspark.llm import token_alignment, toxicity, vector_search, web_archive
 from cohortspark.llm.tables import read
 from cohortspark.session import scratch_dir
 
@@ -62,6 +62,11 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return decontamination.contamination(read(spark, source, "documents"), read(spark, source, "benchmark"))
 
 
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """The e-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data.personal_data_report(read(spark, source, "documents"))
+
+
 def tokenizer_alignment(spark: SparkSession, source: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document and over the corpus."""
     return token_alignment.alignment_report(read(spark, source, "documents"))
