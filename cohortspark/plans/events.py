@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import LABELS, MODEL_FEATURES, NOTE_COLUMNS
 from cohortspark.operators import events as ev
-from cohortspark.operators import quality
+from cohortspark.operators import drift, quality
 from cohortspark.operators.cohort import eligible_first_admissions, label_columns
 from cohortspark.operators.features import build_feature_table, eligible_window_keys
 from cohortspark.session import scratch_dir
@@ -215,3 +215,11 @@ def feature_missingness(spark: SparkSession, source: str) -> DataFrame:
         F.col("n_null").cast("bigint"),
         F.try_divide(F.col("n_null").cast("double"), F.col("n_rows").cast("double")).alias("null_share"),
     )
+
+
+def check_population_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Whether eligible patients outside the cohort table resemble those in it, from whom saved models come, feature by feature."""
+    t = ClinicalTables(spark, source)
+    listed = t.cohort.where("subject_id is not null").select("subject_id", F.lit(True).alias("listed")).distinct()
+    features = build_feature_table(t).select("subject_id", *MODEL_FEATURES).join(listed, "subject_id", "left").checkpoint()
+    return drift.feature_drift(features, MODEL_FEATURES, F.col("listed").isNotNull())

@@ -150,9 +150,11 @@ SELECT source_table, row_id, hadm_id, itemid,
 FROM ev
 """
 
-# The feature table of the patients listed in the cohort table.
-FEATURE_TABLE_CTE = f"""{FIRST_ADMISSIONS_CTE},
-listed AS (SELECT * FROM eligible WHERE subject_id IN (SELECT subject_id FROM cohort)),
+
+def feature_table_ctes(patients: str) -> str:
+    """The feature table of the eligible patients for whom ``patients`` holds."""
+    return f"""{FIRST_ADMISSIONS_CTE},
+listed AS (SELECT * FROM eligible WHERE {patients}),
 {window_ctes('listed')},
 feature_table AS (
   SELECT e.subject_id, e.hadm_id,
@@ -175,6 +177,9 @@ feature_table AS (
   LEFT JOIN note_texts nt ON nt.hadm_id = e.hadm_id
 )"""
 
+
+FEATURE_TABLE_CTE = feature_table_ctes("subject_id IN (SELECT subject_id FROM cohort)")
+
 FEATURE_TABLE_SQL = f"WITH {FEATURE_TABLE_CTE}\nSELECT * FROM feature_table"
 
 CLASS_WEIGHTS_SQL = f"""WITH {FEATURE_TABLE_CTE},
@@ -203,3 +208,23 @@ SELECT column_name, n_rows, n_null, CASE WHEN n_rows = 0 THEN NULL ELSE n_null *
       for c in MODEL_FEATURES + ["first_notes", "all_notes"])}
 )
 """
+
+CHECK_POPULATION_DRIFT_SQL = f"""WITH {feature_table_ctes("true")},
+who AS (SELECT *, subject_id IN (SELECT subject_id FROM cohort WHERE subject_id IS NOT NULL) AS seen FROM feature_table),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, seen, CAST({c} AS DOUBLE) AS v FROM who" for c in MODEL_FEATURES)}),
+stats AS (
+  SELECT feature, count(v) FILTER (WHERE seen) AS seen_n, count(v) FILTER (WHERE NOT seen) AS unseen_n,
+    count(*) FILTER (WHERE seen AND v IS NULL) / nullif(count(*) FILTER (WHERE seen), 0) AS seen_null_share,
+    count(*) FILTER (WHERE NOT seen AND v IS NULL) / nullif(count(*) FILTER (WHERE NOT seen), 0) AS unseen_null_share,
+    avg(v) FILTER (WHERE seen) AS seen_mean, avg(v) FILTER (WHERE NOT seen) AS unseen_mean
+  FROM long GROUP BY feature
+),
+steps AS (
+  SELECT DISTINCT feature,
+    count(*) FILTER (WHERE seen) OVER upto AS s, count(*) FILTER (WHERE NOT seen) OVER upto AS u
+  FROM long WHERE v IS NOT NULL
+  WINDOW upto AS (PARTITION BY feature ORDER BY round(v, 6) RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT t.*, (SELECT max(abs(s / nullif(seen_n, 0) - u / nullif(unseen_n, 0))) FROM steps p WHERE p.feature = t.feature) AS distance
+FROM stats t
+"""

@@ -6,11 +6,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import MODEL_FEATURES
-from cohortspark.operators import models, preparation, sampling, subwords, tokens
+from cohortspark.config import MODEL_FEATURES, NOTE_COLUMNS
+from cohortspark.operators import cohort, models, note_classifier, preparation, sampling, subwords, tokens
+from cohortspark.operators import evaluation as ev
 from cohortspark.plans import events
 from cohortspark.plans.events import materialized_feature_table
 from cohortspark.plans.transform import scaled_features
+from cohortspark.session import scratch_dir
 from cohortspark.sources.tables import ClinicalTables
 
 
@@ -96,3 +98,26 @@ def encode_note_subwords(spark: SparkSession, source: str, column: str = "all_no
     """
     tokenizer = subwords.wordpiece_tokenizer(subwords.vocabulary_words(ClinicalTables(spark, source).word_vectors))
     return subwords.encode_subwords(events.note_texts(spark, source), tokenizer, column, max_length)
+
+
+def classify_note_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Both scores and the predicted class of every note text, by the trained model in the note_classifier table."""
+    t, texts = ClinicalTables(spark, source), events.note_texts(spark, source).checkpoint()
+    model = note_classifier.load_classifier(t.note_classifier)
+    found = [note_classifier.class_scores(texts, column, t.word_vectors, model).withColumn("text_column", F.lit(column)) for column in NOTE_COLUMNS]
+    return found[0].unionByName(found[1]).select(
+        "hadm_id", "text_column", F.get("scores", F.lit(0)).alias("score_0"), F.get("scores", F.lit(1)).alias("score_1"), "predicted")
+
+
+def evaluate_note_classifier(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """How well the trained text model's classes match prolonged stays, for each of the two note texts.
+
+    The scores of all texts are kept in ``output`` (default: a fresh scratch folder).
+    """
+    output = output or scratch_dir(spark, "classified-notes")
+    classify_note_texts(spark, source).write.parquet(output)
+    t = ClinicalTables(spark, source)
+    truth = cohort.outcome_labels(t.admissions, t.patients).select("hadm_id", F.col("prolonged_stay_target").cast("int").alias("label"))
+    metrics = ev.classification_metrics(spark.read.parquet(output).join(truth, "hadm_id"), ["text_column"])
+    columns = spark.createDataFrame([(c,) for c in NOTE_COLUMNS], "text_column string")
+    return columns.join(metrics, "text_column", "left").fillna(0)

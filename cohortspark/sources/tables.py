@@ -60,6 +60,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("min", "double"), ("max", "double"), ("units", "string"),
     ],
     "word_vectors": [("token", "string"), ("token_id", "int"), ("vector", "array<float>")],
+    "note_classifier": [("filter_id", "bigint"), ("kernel", "array<double>"), ("bias", "double"), ("output", "array<double>")],
 }
 
 # Double columns whose NaN means "no value".
@@ -179,3 +180,7 @@ class ClinicalTables:
     @property
     def word_vectors(self) -> DataFrame:
         return self.table("word_vectors")
+
+    @property
+    def note_classifier(self) -> DataFrame:
+        return self.table("note_classifier")

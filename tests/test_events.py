@@ -20,6 +20,7 @@ CASES = [
     (jobs.feature_table, sql.FEATURE_TABLE_SQL),
     (jobs.class_weights, sql.CLASS_WEIGHTS_SQL),
     (jobs.feature_missingness, sql.FEATURE_MISSINGNESS_SQL),
+    (jobs.check_population_drift, sql.CHECK_POPULATION_DRIFT_SQL),
 ]
 
 
