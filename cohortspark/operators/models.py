@@ -8,8 +8,10 @@ rows are duplicated or dropped to rebalance classes.
 
 from __future__ import annotations
 
+import operator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -154,15 +156,34 @@ def setting_text(params: dict) -> str:
     return ", ".join(f"{k}={v}" for k, v in params.items())
 
 
-def fold_metric(rows: DataFrame, family: str, label: str, params: dict, fold: int, fold_col: str = "fold") -> float:
-    """Metric on one fold of a model fitted on the other folds of ``rows``.
+def depth_groups(grid: list[dict]) -> list[list[int]]:
+    """The settings of a grid, by number, in groups that differ only in their depth limit, shallow ones first."""
+    groups: dict[tuple, list[int]] = {}
+    for i in sorted(range(len(grid)), key=lambda i: grid[i].get("max_depth", 0)):
+        groups.setdefault(tuple(sorted((k, v) for k, v in grid[i].items() if k != "max_depth")), []).append(i)
+    return list(groups.values())
+
+
+def fold_metrics(rows: DataFrame, family: str, label: str, grid: list[dict], group: list[int], fold: int,
+                 fold_col: str = "fold") -> dict[tuple[int, int], float]:
+    """(setting, fold) -> metric on one fold of models fitted on the other folds of ``rows``, for a group of settings.
 
     Accuracy for logistic regression, positive-class F1 for tree ensembles.
+    Boosted trees that stay below their depth limit are the same under a
+    deeper one and not fitted again.  Without both classes their first tree
+    decides every prediction, so no more are grown.
     """
     metric = accuracy if family == "logistic" else positive_f1
-    fitted = fit(rows.where(F.col(fold_col) != fold), family, label, params)
-    scored = predict(fitted, rows.where(F.col(fold_col) == fold), keep=(label,))
-    return metric(scored, label).first()["metric"] or 0.0
+    train, held = rows.where(F.col(fold_col) != fold), rows.where(F.col(fold_col) == fold)
+    constant = {"rounds": 1} if family == "boosted_trees" and 0 in class_counts(train, label) else {}
+    scores, reached = {}, True
+    for setting in group:
+        if reached:
+            fitted = fit(train, family, label, grid[setting] | constant)
+            score = metric(predict(fitted, held, keep=(label,)), label).first()["metric"] or 0.0
+            reached = family != "boosted_trees" or any(t.depth >= fitted.params["max_depth"] for t in fitted.model.trees)
+        scores[setting, fold] = score
+    return scores
 
 
 def best_setting(grid: list[dict], scores: dict[tuple[int, int], float]) -> tuple[list[dict], int]:
@@ -183,10 +204,10 @@ def cross_validate(train: DataFrame, folds: DataFrame, family: str, label: str,
     CrossValidator does, so small fits do not leave the cluster idle.
     """
     rows = train.join(folds.select(key, "fold"), key)
-    tasks = [(i, r["fold"]) for i in range(len(grid)) for r in folds.select("fold").distinct().collect()]
+    tasks = [(group, r["fold"]) for group in depth_groups(grid) for r in folds.select("fold").distinct().collect()]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = pool.map(lambda t: fold_metric(rows, family, label, grid[t[0]], t[1]), tasks)
-        return best_setting(grid, dict(zip(tasks, scores)))
+        scores = pool.map(lambda t: fold_metrics(rows, family, label, grid, *t), tasks)
+        return best_setting(grid, reduce(operator.or_, scores))
 
 
 def fit_perceptron(train: DataFrame, label: str, hidden: tuple[int, ...] = (32,),

@@ -143,20 +143,22 @@ def tuned_models(designs: dict, runs: list[tuple], folds: int, parallelism: int)
     """
     train = {k: rows.where(F.col("split") == "train") for k, rows in designs.items()}
     # The longest fits start first.
-    tasks = sorted(((run, i, fold) for run in runs for i in range(len(models.GRIDS[run[1]])) for fold in range(folds)),
-                   key=lambda t: (t[0][1] == "logistic", -models.GRIDS[t[0][1]][t[1]].get("max_depth", 0)))
+    tasks = sorted(((run, group, fold) for run in runs for group in models.depth_groups(models.GRIDS[run[1]]) for fold in range(folds)),
+                   key=lambda t: t[0][1] == "logistic")
 
-    def validate(task: tuple) -> float:
-        (mode, family, label), setting, fold = task
-        return models.fold_metric(train[mode, label], family, label, models.GRIDS[family][setting], fold)
+    def validate(task: tuple) -> dict[tuple[int, int], float]:
+        (mode, family, label), group, fold = task
+        return models.fold_metrics(train[mode, label], family, label, models.GRIDS[family], group, fold)
 
     def refit(run: tuple) -> models.FittedModel:
         mode, family, label = run
-        results, best = models.best_setting(models.GRIDS[family], {t[1:]: s for t, s in scores.items() if t[0] == run})
+        results, best = models.best_setting(models.GRIDS[family], scores[run])
         return models.fit(train[mode, label], family, label, results[best]["params"])
 
+    scores: dict[tuple, dict] = {run: {} for run in runs}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = dict(zip(tasks, pool.map(validate, tasks)))
+        for (run, _, _), found in zip(tasks, pool.map(validate, tasks)):
+            scores[run] |= found
         return dict(zip(runs, pool.map(refit, runs)))
 
 

@@ -161,3 +161,16 @@ def test_embedding_classifier_scores_every_row_with_notes(spark, sf001):
         assert 0.0 <= r.proba <= 1.0
         assert r.predicted == (1 if r.proba >= 0.5 else 0)
         assert r.split == ("test" if r.hadm_id % 5 == 0 else "train")
+
+
+def test_settings_that_share_a_fit_score_as_if_fitted_alone(spark):
+    rows = spark.createDataFrame(
+        [(k, [float(k % 7), float(k % 3)], int(k % 7 > 3), k % 2) for k in range(60)], "hadm_id long, features array<double>, y int, fold int")
+    grid = [{"max_depth": d, "column_share": s, "rounds": 4} for d in (1, 2, 4) for s in (0.6, 1.0)]
+    groups = models.depth_groups(grid)
+    assert groups == [[0, 2, 4], [1, 3, 5]]
+    for group in groups:
+        alone = {key: v for i in group for key, v in models.fold_metrics(rows, "boosted_trees", "y", grid, [i], 1).items()}
+        assert models.fold_metrics(rows, "boosted_trees", "y", grid, group, 1) == alone
+    one_class = rows.withColumn("y", F.when(F.col("fold") == 1, F.col("y")).otherwise(0))
+    assert models.fold_metrics(one_class, "boosted_trees", "y", grid, [0, 2], 1) == {(0, 1): 0.0, (2, 1): 0.0}
