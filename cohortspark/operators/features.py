@@ -65,15 +65,16 @@ def build_feature_table(
 
     labs = ev.first_lab_values(ev.window_labs(tables.labevents, lab_dictionary(tables.lab_items), keys))
     vitals = ev.vital_block(ev.window_vitals(tables.chartevents, vital_dictionary(tables.vital_items), keys))
-    measurements = vitals.join(labs, KEYS, "full" if full_measurement_join else "inner")
     meds = ev.medication_counts(ev.medications_in_window(tables.prescriptions, keys))
     notes = ev.note_texts(ev.notes_in_window(tables.noteevents, tables.patients, keys))
+    return joined_features(base, labs, vitals, meds, notes, full_measurement_join)
 
-    table = (
-        base.join(measurements, KEYS, "left")
-        .join(meds, KEYS, "left")
-        .join(notes, KEYS, "left")
-    )
+
+def joined_features(base: DataFrame, labs: DataFrame, vitals: DataFrame, meds: DataFrame, notes: DataFrame,
+                    full_measurement_join: bool = False) -> DataFrame:
+    """The feature table from its parts, each with one row per admission."""
+    measurements = vitals.join(labs, KEYS, "full" if full_measurement_join else "inner")
+    table = base.join(measurements, KEYS, "left").join(meds, KEYS, "left").join(notes, KEYS, "left")
     return table.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -285,6 +285,13 @@ def apply_preprocessing(spark: SparkSession, source: str, mode: str = "both",
     return preparation.design_vectors(mode, features, state.tabular, state.text)
 
 
+def patient_scores(bundle: bundles.Bundle, features: DataFrame) -> DataFrame:
+    """(subject_id, hadm_id) and the probabilities of the three labels for each row of ``features``, which are read twice."""
+    wide = bundles.score_bundle(bundle, features).join(features.select("hadm_id", "subject_id"), "hadm_id").groupBy(
+        "subject_id", "hadm_id").pivot("label", list(PROBABILITY_COLUMNS)).agg(F.first("proba"))
+    return wide.select("subject_id", "hadm_id", *[F.col(lbl).alias(col) for lbl, col in PROBABILITY_COLUMNS.items()])
+
+
 def score_patients(spark: SparkSession, source: str, bundle_path: str,
                    ids: str | Iterable[int] | DataFrame) -> DataFrame:
     """Probabilities of the three labels for each distinct requested subject_id.
@@ -296,10 +303,7 @@ def score_patients(spark: SparkSession, source: str, bundle_path: str,
     requested = read_cohort(spark, ids).where(F.col("subject_id").isNotNull()).select("subject_id").distinct()
     bundle = bundles.load_bundle(spark, bundle_path)
     features = preparation.fill_missing_text(build_feature_table(ClinicalTables(spark, source), requested)).checkpoint()
-    scores = bundles.score_bundle(bundle, features)
-    wide = scores.join(features.select("hadm_id", "subject_id"), "hadm_id").groupBy("subject_id").pivot(
-        "label", list(PROBABILITY_COLUMNS)).agg(F.first("proba"))
-    wide = wide.select("subject_id", *[F.col(lbl).alias(col) for lbl, col in PROBABILITY_COLUMNS.items()])
+    wide = patient_scores(bundle, features)
     return requested.join(wide, "subject_id", "left").select(
         "subject_id", "mortality_proba", "prolonged_LOS_proba", "readmission_proba")
 
