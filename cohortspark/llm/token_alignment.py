@@ -33,7 +33,7 @@ A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MANY_PAIRS = 4_096
 BROADCAST_PAIRS = 2_000_000
 #: Texts are aligned in slices of this size; words are kept until there are this many.
-SLICE_BYTES, MOST_WORDS = 1 << 21, 400_000
+SLICE_BYTES, MOST_WORDS = 1 << 20, 200_000
 #: Long texts are merged in parts of this many words.
 WORDS_AT_ONCE = 256
 SPACE_MARK = "\u2581"
