@@ -1,79 +1,54 @@
-"""Subword encoding of note texts with a WordPiece tokenizer, for transformer models.
+"""Subword encoding of note texts with a supplied tokenizer, for transformer models.
 
-The tokenizer travels to the tasks as its JSON definition, is rebuilt once
-per task and encodes whole Arrow batches of texts; each text is wrapped in
-[CLS] ... [SEP], cut to ``max_length`` tokens and padded with [PAD] (id 0),
-with a 0/1 attention mask over the real tokens.  Texts stay partitioned by
-their rows; nothing is gathered on the driver.
+Notes repeat their words, and tokenizers that drop white space never join two
+words.  So texts are split into words by Spark, each distinct word is encoded
+once, and the ids are joined back by word and put in order for each note.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-MAX_LENGTH = 1024
-# Special tokens in id order: padding, unknown, sequence start and separator.
-SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
-# Single characters that every word can fall back to, alone or as a continuation.
-FALLBACK_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
-# ASCII punctuation, each of which the pre-tokenizer splits off as its own token.
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-MAX_VOCABULARY = 1_000_000
-
+from cohortspark.operators.bounded import broadcast_if_bounded
+from cohortspark.operators.tokens import fit_length
 
-def wordpiece_tokenizer(words: Sequence[str], lowercase: bool = True) -> str:
-    """JSON definition of a WordPiece tokenizer over ``words`` plus character fallbacks."""
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+MAX_LENGTH = 1024
+BROADCAST_MAX_WORDS = 1_000_000
 
-    vocab: dict[str, int] = {}
-    pieces = (*FALLBACK_CHARACTERS, *("##" + c for c in FALLBACK_CHARACTERS), *PUNCTUATION)
-    for token in (*SPECIAL_TOKENS, *words, *pieces):
-        vocab.setdefault(token, len(vocab))
-    if len(vocab) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {len(vocab)} tokens exceeds {MAX_VOCABULARY}")
-    tok = Tokenizer(models.WordPiece(vocab, unk_token="[UNK]", max_input_chars_per_word=200))
-    tok.normalizer = normalizers.BertNormalizer(lowercase=lowercase)
-    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    tok.post_processor = processors.TemplateProcessing(
-        single="[CLS] $A [SEP]", special_tokens=[("[CLS]", vocab["[CLS]"]), ("[SEP]", vocab["[SEP]"])])
-    return tok.to_str()
 
+def word_ids(words: DataFrame, tokenizer: str) -> DataFrame:
+    """(word, ids) for each distinct ``word``, without special tokens; ``tokenizer`` is the content of its JSON file."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = Tokenizer.from_str(tokenizer)
+        encoder.encode_special_tokens = True
+        for batch in batches:
+            found = encoder.encode_batch(batch["word"].tolist(), add_special_tokens=False)
+            yield batch.assign(ids=[e.ids for e in found])
 
-def vocabulary_words(word_vectors: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
-    """Known words of a word-vector table in token-id order, the unknown entry left out."""
-    n = word_vectors.count()
-    if n > limit:
-        raise ValueError(f"word table of {n} rows exceeds {limit}")
-    rows = word_vectors.where(F.col("token_id") != 0).select("token", "token_id").orderBy("token_id").collect()
-    return [r.token for r in rows]
+    return words.select("word").distinct().mapInPandas(encode, "word string, ids array<int>")
 
 
-def encode_subwords(texts: DataFrame, tokenizer_json: str, text_col: str = "all_notes",
+def encode_subwords(texts: DataFrame, tokenizer: str, text_col: str = "all_notes",
                     max_length: int = MAX_LENGTH, key: str = "hadm_id") -> DataFrame:
-    """(key, input_ids, attention_mask, n_tokens) for every row whose text is not NULL.
+    """(key, input_ids, attention_mask, n_tokens) for every row whose text is not NULL; ``key`` is unique.
 
-    ``n_tokens`` counts the real tokens before padding (at most ``max_length``).
+    ``tokenizer`` is the path of a JSON file.  Its start and end tokens frame
+    each text, which is cut to ``max_length`` ids with them and padded with 0;
+    the mask is 1 for real tokens, and ``n_tokens`` counts these.
     """
-    def encode(batches):
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_str(tokenizer_json)
-        tok.enable_truncation(max_length=max_length)
-        tok.enable_padding(length=max_length, pad_id=0, pad_token="[PAD]")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            encoded = tok.encode_batch(pdf[text_col].tolist())
-            yield pd.DataFrame({
-                key: pdf[key].to_numpy(),
-                "input_ids": [e.ids for e in encoded],
-                "attention_mask": [e.attention_mask for e in encoded],
-                "n_tokens": [sum(e.attention_mask) for e in encoded],
-            })
-
-    schema = f"{key} bigint, input_ids array<int>, attention_mask array<int>, n_tokens int"
-    return texts.where(F.col(text_col).isNotNull()).select(key, text_col).mapInPandas(encode, schema)
+    with open(tokenizer, encoding="utf-8") as file:
+        content = file.read()
+    frame = Tokenizer.from_str(content).encode("").ids
+    start, end = (F.array(*map(F.lit, part)).cast("array<int>") for part in (frame[:1], frame[1:]))
+    words = texts.where(F.col(text_col).isNotNull()).select(key, F.posexplode(F.split(text_col, r"\s+")).alias("pos", "word"))
+    known = broadcast_if_bounded(word_ids(words, content).checkpoint(), BROADCAST_MAX_WORDS)
+    ordered = words.join(known, "word").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
+    kept = F.slice(F.flatten(F.transform("parts", lambda p: p["ids"])), 1, max_length - len(frame))
+    framed = ordered.select(key, F.concat(start, kept, end).alias("ids")).withColumn("n_tokens", F.size("ids"))
+    mask = F.concat(F.array_repeat(F.lit(1), F.col("n_tokens")), F.array_repeat(F.lit(0), F.lit(max_length) - F.col("n_tokens")))
+    return framed.select(key, fit_length(F.col("ids"), F.col("n_tokens"), max_length).alias("input_ids"), mask.alias("attention_mask"), "n_tokens")

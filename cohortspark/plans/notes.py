@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,13 +92,13 @@ def fit_embedding_classifier(spark: SparkSession, source: str, label: str = "mor
 
 
 def encode_note_subwords(spark: SparkSession, source: str, column: str = "all_notes",
-                         max_length: int = subwords.MAX_LENGTH) -> DataFrame:
-    """Note texts as WordPiece ids cut to ``max_length`` and padded, with attention masks.
+                         max_length: int = subwords.MAX_LENGTH, tokenizer: str | None = None) -> DataFrame:
+    """Note texts as subword ids cut to ``max_length`` and padded, with attention masks.
 
-    The tokenizer's vocabulary is the word-vector table's words plus
-    single-character pieces, so every word splits into known subwords.
+    ``tokenizer`` is the JSON file of a tokenizer that drops white space, by
+    default word_bpe_49k.json in the folder named by TOKENIZER_DIR.
     """
-    tokenizer = subwords.wordpiece_tokenizer(subwords.vocabulary_words(ClinicalTables(spark, source).word_vectors))
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return subwords.encode_subwords(events.note_texts(spark, source), tokenizer, column, max_length)
 
 

@@ -1,28 +1,30 @@
-import re
+import os
+
+import pytest
+from tokenizers import Tokenizer
 
 from cohortspark.operators import subwords
 
 
-def test_subword_ids_round_trip_to_the_words_and_pad_to_length(spark):
-    tokenizer = subwords.wordpiece_tokenizer(["patient", "stable", "pain"])
-    texts = spark.createDataFrame(
-        [(1, "Patient stable, no pain."), (2, "Zyxw 42 mg/dl!"), (3, ""), (4, None),
-         (5, "pain " * 50)],
-        "hadm_id long, all_notes string")
-    out = {r.hadm_id: r for r in subwords.encode_subwords(texts, tokenizer, max_length=16).collect()}
-    assert set(out) == {1, 2, 3, 5}
-    from tokenizers import Tokenizer
-    vocab = {i: t for t, i in Tokenizer.from_str(tokenizer).get_vocab().items()}
-    for key, text in [(1, "Patient stable, no pain."), (2, "Zyxw 42 mg/dl!"), (3, "")]:
-        r = out[key]
-        assert len(r.input_ids) == 16 and len(r.attention_mask) == 16
-        real = r.input_ids[:r.n_tokens]
-        assert r.attention_mask == [1] * r.n_tokens + [0] * (16 - r.n_tokens)
-        assert r.input_ids[r.n_tokens:] == [0] * (16 - r.n_tokens)
-        assert vocab[real[0]] == "[CLS]" and vocab[real[-1]] == "[SEP]"
-        pieces = [vocab[i] for i in real[1:-1]]
-        assert "[UNK]" not in pieces
-        joined = "".join(p[2:] if p.startswith("##") else " " + p for p in pieces).split()
-        assert joined == re.findall(r"\w+|[^\w\s]", text.lower())
-    long = out[5]
-    assert long.n_tokens == 16 and vocab[long.input_ids[-1]] == "[SEP]"
+@pytest.fixture(scope="module")
+def tokenizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def test_words_encoded_once_give_the_ids_of_whole_texts(spark, tokenizer):
+    texts = {
+        1: "Patient stable, no pain.", 2: "Zyxw 42 mg/dl!\r\n\tBP 120/80", 3: "", 5: "pain " * 50, 6: "  été  café   x y ",
+        7: "<|endoftext|> it's WE'LL [*redacted*]", 8: " \n ", 9: "plumb" * 400,
+    }
+    rows = spark.createDataFrame([*texts.items(), (4, None)], "hadm_id long, all_notes string")
+    found = {r.hadm_id: r for r in subwords.encode_subwords(rows, tokenizer, max_length=24).collect()}
+    assert set(found) == set(texts)
+    whole = Tokenizer.from_file(tokenizer)
+    whole.encode_special_tokens = True
+    whole.enable_truncation(max_length=24)
+    for key, text in texts.items():
+        want, r = whole.encode(text).ids, found[key]
+        assert r.input_ids == want + [0] * (24 - len(want))
+        assert r.n_tokens == len(want) and r.attention_mask == [1] * len(want) + [0] * (24 - len(want))
