@@ -84,7 +84,7 @@ def save_bundle(bundle: Bundle, path: str) -> None:
             iso.write().overwrite().save(_part_path(path, label, f"calibrated/{k}/map"))
         entry["calibration_folds"] = len(folds)
         manifest["labels"][label] = entry
-    SparkSession.getActiveSession().createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
+    SparkSession.active().createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{root}/manifest")
 
 

@@ -38,6 +38,7 @@ GRIDS = {"logistic": LOGISTIC_GRID, "boosted_trees": BOOSTED_GRID, "random_fores
 
 SEED = 42
 BOOSTING_ROUNDS = 100
+LEARNING_RATE = 0.3
 
 
 @dataclass
@@ -102,7 +103,7 @@ def fit(train: DataFrame, family: str, label: str, params: dict | None = None) -
     elif family == "boosted_trees":
         est = GBTClassifier(
             featuresCol="vector", labelCol="label", weightCol="weight",
-            maxIter=params.get("rounds", BOOSTING_ROUNDS), stepSize=0.3, maxDepth=params["max_depth"],
+            maxIter=params.get("rounds", BOOSTING_ROUNDS), stepSize=LEARNING_RATE, maxDepth=params["max_depth"],
             featureSubsetStrategy="all" if params["column_share"] >= 1.0 else str(params["column_share"]),
             seed=SEED,
         )

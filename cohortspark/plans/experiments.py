@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortspark.config import LABELS, MODEL_FEATURES
 from cohortspark.operators import bundle as bundles
 from cohortspark.operators import evaluation as ev
-from cohortspark.operators import attributions, models, preparation, sampling, shapley, text
+from cohortspark.operators import attributions, grid_search, models, preparation, sampling, shapley, text
 from cohortspark.operators.features import build_feature_table
 from cohortspark.plans.events import materialized_feature_table
 from cohortspark.plans.models import tune
@@ -139,27 +139,21 @@ def design_of(wide: DataFrame, mode: str, label: str) -> DataFrame:
 def tuned_models(designs: dict, runs: list[tuple], folds: int, parallelism: int) -> dict[tuple, models.FittedModel]:
     """The best grid setting of each run (mode, family, label), refit on all training rows of ``designs[mode, label]``.
 
-    All fits of all grids are independent Spark jobs and share one pool of threads.
+    One job compares the settings of all runs; the refits are independent
+    Spark jobs and share one pool of threads.
     """
     train = {k: rows.where(F.col("split") == "train") for k, rows in designs.items()}
-    # The longest fits start first.
-    tasks = sorted(((run, group, fold) for run in runs for group in models.depth_groups(models.GRIDS[run[1]]) for fold in range(folds)),
-                   key=lambda t: t[0][1] == "logistic")
-
-    def validate(task: tuple) -> dict[tuple[int, int], float]:
-        (mode, family, label), group, fold = task
-        return models.fold_metrics(train[mode, label], family, label, models.GRIDS[family], group, fold)
+    grids = {family: models.GRIDS[family] for family in dict.fromkeys(family for _, family, _ in runs)}
+    scores = grid_search.search_scores({k: rows.withColumnRenamed(k[1], "label") for k, rows in train.items()}, grids, folds)
 
     def refit(run: tuple) -> models.FittedModel:
         mode, family, label = run
-        results, best = models.best_setting(models.GRIDS[family], scores[run])
+        results, best = models.best_setting(models.GRIDS[family], scores[(mode, label), family])
         return models.fit(train[mode, label], family, label, results[best]["params"])
 
-    scores: dict[tuple, dict] = {run: {} for run in runs}
+    longest_first = sorted(runs, key=lambda run: run[1] == "logistic")
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for (run, _, _), found in zip(tasks, pool.map(validate, tasks)):
-            scores[run] |= found
-        return dict(zip(runs, pool.map(refit, runs)))
+        return dict(zip(longest_first, pool.map(refit, longest_first)))
 
 
 def fit_threads(spark: SparkSession, parallelism: int | None) -> int:
@@ -189,14 +183,17 @@ def fit_experiments(spark: SparkSession, source: str, output: str, parallelism:
         m = test_metrics(fitted[run], designs[run[0], run[2]], run[2])
         return (*run, models.setting_text(fitted[run].params), *(m[c] for c in METRICS))
 
+    def save(pair: tuple) -> None:
+        mode, family = pair
+        parts = {label: bundles.LabelModel(
+            tabular if mode != "text" else None, states[label] if mode != "tabular" else None, fitted[mode, family, label]
+        ) for label in LABELS}
+        bundles.save_bundle(bundles.Bundle(mode, parts), f"{output}/{mode}-{family}")
+
     with ThreadPoolExecutor(max_workers=fit_threads(spark, parallelism)) as pool:
+        saved = pool.map(save, [(mode, family) for mode in preparation.MODES for family in FAMILIES])
         metrics = spark.createDataFrame(list(pool.map(evaluate, runs)), EXPERIMENT_SCHEMA)
-    for mode in preparation.MODES:
-        for family in FAMILIES:
-            parts = {label: bundles.LabelModel(
-                tabular if mode != "text" else None, states[label] if mode != "tabular" else None, fitted[mode, family, label]
-            ) for label in LABELS}
-            bundles.save_bundle(bundles.Bundle(mode, parts), f"{output}/{mode}-{family}")
+        list(saved)  # raises what failed
     return Experiments(fitted, designs, {label: state.terms for label, state in states.items()}, metrics)
 
 
