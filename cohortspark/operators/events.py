@@ -64,12 +64,14 @@ def in_window(events: DataFrame, admissions: DataFrame, window_hours: float = WI
     return events.join(adm, ["hadm_id", "subject_id"]).where(window_bounds("charttime", window_hours))
 
 
-def window_labs(labevents: DataFrame, lab_dictionary: DataFrame, admissions: DataFrame) -> DataFrame:
+def window_labs(labevents: DataFrame, lab_dictionary: DataFrame, admissions: DataFrame,
+                window_hours: float = WINDOW_HOURS) -> DataFrame:
     """Counting lab events of the given admissions (long form, with admittime)."""
-    return in_window(valid_measurements(labevents, lab_dictionary), admissions)
+    return in_window(valid_measurements(labevents, lab_dictionary), admissions, window_hours)
 
 
-def window_vitals(chartevents: DataFrame, vital_dictionary: DataFrame, admissions: DataFrame) -> DataFrame:
+def window_vitals(chartevents: DataFrame, vital_dictionary: DataFrame, admissions: DataFrame,
+                  window_hours: float = WINDOW_HOURS) -> DataFrame:
     """Counting chart events of the given admissions; tempf already converted to tempc."""
     valid = valid_measurements(chartevents, vital_dictionary, drop_errors=True)
     is_f = F.col("feature") == FAHRENHEIT_FEATURE
@@ -77,7 +79,7 @@ def window_vitals(chartevents: DataFrame, vital_dictionary: DataFrame, admission
         "valuenum": F.when(is_f, fahrenheit_to_celsius("valuenum")).otherwise(F.col("valuenum")),
         "feature": F.when(is_f, F.lit(CELSIUS_FEATURE)).otherwise(F.col("feature")),
     })
-    return in_window(converted, admissions)
+    return in_window(converted, admissions, window_hours)
 
 
 def event_order() -> Column:

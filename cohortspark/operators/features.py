@@ -13,10 +13,12 @@ admission side only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cohortspark.config import (
-    DEFAULT_RULES, ETHNICITY_GROUPS, LABELS, MODEL_FEATURES, NOTE_COLUMNS, CohortRules,
+    DEFAULT_RULES, ETHNICITY_GROUPS, LABELS, MODEL_FEATURES, NOTE_COLUMNS, WINDOW_HOURS, CohortRules,
 )
 from cohortspark.functions.clinical import ethnicity_group, gender_flag, one_hot
 from cohortspark.operators import events as ev
@@ -63,11 +65,39 @@ def build_feature_table(
     base = admission_rows(eligible)
     keys = eligible.select("subject_id", "hadm_id", "admittime")
 
-    labs = ev.first_lab_values(ev.window_labs(tables.labevents, lab_dictionary(tables.lab_items), keys))
-    vitals = ev.vital_block(ev.window_vitals(tables.chartevents, vital_dictionary(tables.vital_items), keys))
-    meds = ev.medication_counts(ev.medications_in_window(tables.prescriptions, keys))
-    notes = ev.note_texts(ev.notes_in_window(tables.noteevents, tables.patients, keys))
-    return joined_features(base, labs, vitals, meds, notes, full_measurement_join)
+    return features_of_events(base, *window_events(tables, keys), full_measurement_join)
+
+
+def window_events(tables: ClinicalTables, keys: DataFrame, window_hours: float = WINDOW_HOURS) -> tuple[DataFrame, ...]:
+    """The lab events, vital signs, prescriptions and notes that count for the admissions in ``keys``, each with its admittime."""
+    return (
+        ev.window_labs(tables.labevents, lab_dictionary(tables.lab_items), keys, window_hours),
+        ev.window_vitals(tables.chartevents, vital_dictionary(tables.vital_items), keys, window_hours),
+        ev.medications_in_window(tables.prescriptions, keys, window_hours),
+        ev.notes_in_window(tables.noteevents, tables.patients, keys, window_hours),
+    )
+
+
+def features_of_events(base: DataFrame, labs: DataFrame, vitals: DataFrame, meds: DataFrame, notes: DataFrame,
+                       full_measurement_join: bool = False) -> DataFrame:
+    """The feature table of the admissions in ``base`` from the events of their windows."""
+    return joined_features(base, ev.first_lab_values(labs), ev.vital_block(vitals), ev.medication_counts(meds),
+                           ev.note_texts(notes), full_measurement_join)
+
+
+def features_by_window(tables: ClinicalTables, windows: Sequence[float], rules: CohortRules = DEFAULT_RULES) -> dict[float, DataFrame]:
+    """The feature table of every eligible first admission for each of several observation windows, in hours.
+
+    The events of the longest window are kept once, so that the raw tables are read once.
+    """
+    eligible = eligible_first_admissions(tables.admissions, tables.patients, rules).checkpoint()
+    events = [e.checkpoint() for e in window_events(tables, eligible.select(*KEYS, "admittime"), max(windows))]
+    times = ("charttime", "charttime", "startdate", "charttime")
+
+    def up_to(hours: float) -> list[DataFrame]:
+        return [e.where(ev.window_bounds(time, hours, lower=False)) for e, time in zip(events, times)]
+
+    return {hours: features_of_events(admission_rows(eligible), *up_to(hours)) for hours in windows}
 
 
 def joined_features(base: DataFrame, labs: DataFrame, vitals: DataFrame, meds: DataFrame, notes: DataFrame,
