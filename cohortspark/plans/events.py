@@ -10,9 +10,11 @@ from cohortspark.operators import events as ev
 from cohortspark.operators import drift, quality
 from cohortspark.operators.cohort import eligible_first_admissions, label_columns
 from cohortspark.operators.features import build_feature_table, eligible_window_keys
+from cohortspark.operators.sampling import train_test_split
 from cohortspark.session import scratch_dir
 from cohortspark.sources.dictionary import item_dictionary as build_item_dictionary
 from cohortspark.sources.dictionary import lab_dictionary, vital_dictionary
+from cohortspark.sources.exports import export_table, exported_table
 from cohortspark.sources.tables import ClinicalTables
 
 
@@ -179,6 +181,18 @@ def materialized_feature_table(spark: SparkSession, source: str) -> DataFrame:
     return feature_table(spark, source).checkpoint(eager=True)
 
 
+def export_feature_splits(spark: SparkSession, source: str, output: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Writes the feature table for other tools, training and test rows apart, and returns what the files hold.
+
+    ``output`` is a new folder; without it, files go to the shared scratch
+    folder. A fifth of the rows, drawn at random but repeatably, are for tests.
+    """
+    rows = train_test_split(materialized_feature_table(spark, source))
+    output = output or scratch_dir(spark, "feature-splits")
+    export_table(rows, output, fmt, ["split"])
+    return exported_table(spark, output, rows.schema, fmt)
+
+
 def class_weights_of(features: DataFrame) -> DataFrame:
     """Balanced class weights N / (2 n) and the negative-to-positive ratio per label."""
     total = features.agg(

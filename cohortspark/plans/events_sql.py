@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the event-window and feature-table jobs."""
 
-from cohortspark.config import LAB_FEATURES, MODEL_FEATURES, VITAL_FEATURES, VITAL_STAT_COLUMNS
+from cohortspark.config import LAB_FEATURES, MODEL_FEATURES, SEED, TEST_SHARE, VITAL_FEATURES, VITAL_STAT_COLUMNS
 from cohortspark.plans.cohort_sql import ETHNICITY_GROUP_SQL, FIRST_ADMISSIONS_CTE, LABELS_SQL
 
 ITEM_DICTIONARY_SQL = """
@@ -182,6 +182,14 @@ FEATURE_TABLE_CTE = feature_table_ctes("subject_id IN (SELECT subject_id FROM co
 
 FEATURE_TABLE_SQL = f"WITH {FEATURE_TABLE_CTE}\nSELECT * FROM feature_table"
 
+EXPORT_FEATURE_SPLITS_SQL = f"""WITH {FEATURE_TABLE_CTE},
+drawn AS (
+  SELECT *, row_number() OVER (ORDER BY substr(md5('split:{SEED}:' || hadm_id), 1, 15), hadm_id) AS place, count(*) OVER () AS n
+  FROM feature_table
+)
+SELECT * EXCLUDE (place, n), CASE WHEN place <= ceil({TEST_SHARE} * n) THEN 'test' ELSE 'train' END AS split
+FROM drawn"""
+
 CLASS_WEIGHTS_SQL = f"""WITH {FEATURE_TABLE_CTE},
 long AS (
   SELECT 'readmission_target' AS label, readmission_target AS y FROM feature_table
