@@ -91,6 +91,27 @@ def test_one_of_each_keeps_columns_and_single_texts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    rng = random.Random(21)
+    shared = {40: prose(rng, 12), 16: prose(rng, 9), 12: prose(rng, 9)}
+    rows = [(1000 * n + k, f"{prose(rng, 30)} {passage} {prose(rng, 30)}", "s") for n, passage in shared.items() for k in range(n)]
+    docs, parts = documents(spark, rows + [(k, prose(rng, 60), "s") for k in range(400)]).repartition(7), 3
+
+    def expected(*times):
+        found = {}
+        for n in times:
+            data = shared[n].encode()
+            shingles, _ = shingle_join.shingle_sets(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+            found |= dict.fromkeys(shingle_join.count_keys(shingles, parts).tolist(), int(8 * np.log2(n)))
+        return found
+
+    keys, counts = shingle_join.frequent_shingles(docs, parts)
+    assert (np.diff(keys.astype(np.int64)) > 0).all()
+    assert dict(zip(keys.tolist(), counts.tolist())) == expected(40, 16)  # passages of up to 12 documents are paired one by one
+    keys, counts = shingle_join.frequent_shingles(docs, parts, most=10)
+    assert dict(zip(keys.tolist(), counts.tolist())) == expected(40)
+
+
 def test_near_duplicates_refuse_lower_similarity(spark):
     with pytest.raises(ValueError):
         shingle_join.near_duplicates(documents(spark, []), percent=50)
