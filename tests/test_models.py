@@ -174,3 +174,12 @@ def test_settings_that_share_a_fit_score_as_if_fitted_alone(spark):
         assert models.fold_metrics(rows, "boosted_trees", "y", grid, group, 1) == alone
     one_class = rows.withColumn("y", F.when(F.col("fold") == 1, F.col("y")).otherwise(0))
     assert models.fold_metrics(one_class, "boosted_trees", "y", grid, [0, 2], 1) == {(0, 1): 0.0, (2, 1): 0.0}
+
+
+def test_fits_read_small_tables_in_one_partition(spark, monkeypatch):
+    rows = spark.range(0, 500, 1, 40)
+    few = models.few_partitions(rows)
+    assert few.rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in few.collect()) == list(range(500))
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    assert models.few_partitions(rows).rdd.getNumPartitions() == 6
