@@ -27,9 +27,11 @@ from typing import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.session import scratch_dir
+
 
 @dataclass
 class TreePath:
@@ -39,22 +41,16 @@ class TreePath:
     tests: list[tuple[int, float, bool]]
 
 
-def class_one_share(leaf) -> float:
-    """Weighted share of class 1 among the training rows of a leaf."""
-    stats = list(leaf.impurityStats().stats())
-    return stats[1] / sum(stats) if len(stats) > 1 and sum(stats) else 0.0
-
-
-def _walk(node, tests, weight, out, value=lambda leaf: float(leaf.prediction())):
+def _walk(node, tests, weight, out):
     if node.getClass().getSimpleName() == "LeafNode":
-        out.append(TreePath(weight * value(node), list(tests)))
+        out.append(TreePath(weight * float(node.prediction()), list(tests)))
         return
     split = node.split()
     if split.getClass().getSimpleName() != "ContinuousSplit":
         raise ValueError("only continuous splits are supported")
     f, t = int(split.featureIndex()), float(split.threshold())
-    _walk(node.leftChild(), tests + [(f, t, True)], weight, out, value)
-    _walk(node.rightChild(), tests + [(f, t, False)], weight, out, value)
+    _walk(node.leftChild(), tests + [(f, t, True)], weight, out)
+    _walk(node.rightChild(), tests + [(f, t, False)], weight, out)
 
 
 def boosted_tree_paths(model) -> list[TreePath]:
@@ -65,11 +61,35 @@ def boosted_tree_paths(model) -> list[TreePath]:
     return paths
 
 
-def forest_paths(model) -> list[TreePath]:
-    """Every leaf path of a fitted random forest, valued in its share of the class-1 probability."""
+def forest_paths(spark: SparkSession, model) -> list[TreePath]:
+    """Every leaf path of a fitted random forest, valued in its share of the class-1 probability.
+
+    The nodes come from the saved model: to ask the model for them one by one takes minutes for deep trees.
+    """
+    saved = scratch_dir(spark, "forest")
+    model.save(saved)
+    nodes = spark.read.parquet(f"{saved}/data").select(
+        "treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
+        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"), "nodeData.split.numCategories",
+        (F.coalesce(F.get("nodeData.impurityStats", F.lit(1)), F.lit(0.0))
+         / F.greatest(F.aggregate("nodeData.impurityStats", F.lit(0.0), lambda a, x: a + x), F.lit(1e-300))).alias("share"))
+    trees: dict[int, dict] = {}
+    for tree, node, *rest in nodes.toPandas().itertuples(index=False):
+        trees.setdefault(tree, {})[node] = rest
     paths: list[TreePath] = []
-    for tree in model.trees:
-        _walk(tree._java_obj.rootNode(), [], 1.0 / len(model.trees), paths, class_one_share)
+
+    def walk(tree: dict, node: int, tests: list) -> None:
+        left, right, feature, threshold, categories, share = tree[node]
+        if left < 0:
+            paths.append(TreePath(share / len(trees), tests))
+            return
+        if categories != -1:
+            raise ValueError("only continuous splits are supported")
+        walk(tree, left, tests + [(feature, threshold, True)])
+        walk(tree, right, tests + [(feature, threshold, False)])
+
+    for _, tree in sorted(trees.items()):
+        walk(tree, 0, [])
     return paths
 
 
@@ -167,30 +187,68 @@ def tree_attributions(rows: DataFrame, model, background: np.ndarray, feature_na
     return rows.select(key, "features").mapInPandas(explain, schema)
 
 
+def pattern_matrix(x: np.ndarray, z: np.ndarray, paths: Sequence[tuple]) -> np.ndarray:
+    """The values of ``shapley_matrix`` for compiled ``paths``, computed once for each pattern of rows.
+
+    On a path, rows matter only by the features whose tests they fail. An
+    explained row that fails b of them and a background row that fails a earn
+    something only if they fail different ones, and then the same for each.
+    """
+    phi, depth = np.zeros(x.shape), max((len(p[4]) for p in paths), default=0)
+    fact = [math.factorial(i) for i in range(depth + 1)]
+    gain, loss = np.zeros((2, depth + 1, depth + 1))
+    for b in range(depth + 1):
+        for a in range(depth + 1 - b):
+            gain[b, a] = fact[a - 1] * fact[b] / fact[a + b] if a else 0.0
+            loss[b, a] = fact[a] * fact[b - 1] / fact[a + b] if b else 0.0
+    both = np.concatenate([x, z])
+    for value, feats, thr, left, distinct, slot in paths:
+        if not len(feats) or not value:
+            continue
+        fails = ~_follows(both, feats, thr, left, slot, len(distinct))
+        codes = fails @ (1 << np.arange(len(distinct)))
+        _, first_x, own = np.unique(codes[: len(x)], return_index=True, return_inverse=True)
+        _, first_z, times = np.unique(codes[len(x) :], return_index=True, return_counts=True)
+        fail_x, fail_z = fails[first_x].astype(float), fails[len(x) + first_z].astype(float)
+        b, a = fail_x.sum(1).astype(int), fail_z.sum(1).astype(int)
+        i, j = np.nonzero((codes[first_x][:, None] & codes[len(x) + first_z]) == 0)
+        earned, lost = np.zeros((2, len(b), len(a)))
+        earned[i, j], lost[i, j] = gain[b[i], a[j]] * times[j], loss[b[i], a[j]] * times[j]
+        phi[:, distinct] += ((earned @ fail_z - fail_x * lost.sum(1)[:, None]) * (value / len(z)))[own]
+    return phi
+
+
 def forest_attributions(rows: DataFrame, model, feature_names: Sequence[str], key: str = "hadm_id",
-                        block_rows: int = 200) -> DataFrame:
+                        block_rows: int = 2_000) -> DataFrame:
     """(key, feature, attribution) of the class-1 probability, with all of ``rows`` as the background.
 
     Rows are dealt into blocks, and each block meets every other as background
-    in one task, so no task or driver holds all rows.
+    in several tasks, each for a part of the trees' paths. So no task
+    or driver holds all rows, and few rows keep many tasks busy, too.
     """
     total = rows.count()
     blocks = 1 + total // block_rows
-    compiled, names = _compiled(forest_paths(model)), list(feature_names)
+    path_groups = max(4, 64 // blocks**2)
+    compiled, names = _compiled(forest_paths(rows.sparkSession, model)), list(feature_names)
     own = rows.select(F.col(key).cast("bigint").alias(key), "features", F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_own"))
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    explained = own.select("*", every.alias("_other")).groupBy("_own", "_other")
-    background = own.select("features", F.col("_own").alias("_other"), every.alias("_own")).groupBy("_own", "_other")
-
-    def explain(x: pd.DataFrame, z: pd.DataFrame) -> pd.DataFrame:
+    group = F.explode(F.sequence(F.lit(0), F.lit(path_groups - 1))).alias("_paths")
+    by = ["_own", "_other", "_paths"]
+    explained = own.select("*", every.alias("_other")).select("*", group)
+    background = own.select("features", F.col("_own").alias("_other"), every.alias("_own")).select("*", group)
+    # One partition for each group, as every group takes long.
+    explained, background = (side.repartition(blocks * blocks * path_groups, *by).groupBy(*by) for side in (explained, background))
+
+    def explain(group: tuple, x: pd.DataFrame, z: pd.DataFrame) -> pd.DataFrame:
         if x.empty or z.empty:
-            return pd.DataFrame({key: [], "feature": [], "part": []})
-        phi = shapley_matrix(np.array(x["features"].tolist(), float), np.array(z["features"].tolist(), float), compiled)
-        return pd.DataFrame({key: np.repeat(x[key].to_numpy(), len(names)), "feature": np.tile(names, len(x)),
-                             "part": phi.reshape(-1) * len(z)})
-
-    parts = explained.cogroup(background).applyInPandas(explain, f"{key} bigint, feature string, part double")
-    return parts.groupBy(key, "feature").agg((F.sum("part") / F.lit(float(max(1, total)))).alias("attribution"))
+            return pd.DataFrame({key: [], "parts": []})
+        phi = pattern_matrix(np.array(x["features"].tolist(), float), np.array(z["features"].tolist(), float), compiled[group[2]::path_groups])
+        return pd.DataFrame({key: x[key], "parts": list(phi * len(z))})
+
+    parts = explained.cogroup(background).applyInPandas(explain, f"{key} bigint, parts array<double>")
+    parts = parts.select(key, F.posexplode("parts").alias("_pos", "part")).groupBy(key, "_pos").agg(
+        (F.sum("part") / F.lit(float(max(1, total)))).alias("attribution"))
+    return parts.select(key, F.get(F.array(*map(F.lit, names)), F.col("_pos")).alias("feature"), "attribution")
 
 
 def pattern_shares(width: int) -> np.ndarray:

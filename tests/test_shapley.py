@@ -106,6 +106,20 @@ def test_pattern_counts_give_the_same_values_as_all_pairs(spark, small_gbt):
     assert shapley.boosted_attributions(rows.where("hadm_id < 0"), model).count() == 0
 
 
+def test_forest_patterns_give_the_same_values_as_all_pairs(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    x = np.round(np.random.default_rng(5).normal(size=(150, 6)), 1)
+    rows = spark.createDataFrame([(i, float(r[0] * r[1] + r[2] > 0), [float(v) for v in r]) for i, r in enumerate(x)],
+                                 "hadm_id long, label double, features array<double>").withColumn("vector", array_to_vector("features"))
+    model = RandomForestClassifier(featuresCol="vector", numTrees=5, maxDepth=20, seed=1).fit(rows)
+    paths = shapley._compiled(shapley.forest_paths(spark, model))
+    assert shapley.pattern_matrix(x[:90], x[40:], paths) == pytest.approx(shapley.shapley_matrix(x[:90], x[40:], paths), abs=1e-12)
+    reached = shapley.log_odds(x, shapley.forest_paths(spark, model))
+    proba = [r.p[1] for r in model.transform(rows).orderBy("hadm_id").select(vector_to_array("probability").alias("p")).collect()]
+    assert reached == pytest.approx(proba, abs=1e-9)
+
+
 def test_linear_contributions_sum_to_margin_minus_mean_margin(spark):
     x, w = np.arange(12.0).reshape(4, 3) ** 2, np.array([0.5, -2.0, 0.0])
     rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "hadm_id long, features array<double>")
