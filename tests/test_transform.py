@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.config import MODEL_FEATURES
-from cohortspark.operators import impute, scale, text
+from cohortspark.operators import impute, preparation, scale, text
 from cohortspark.plans import transform as jobs
 
 
@@ -51,6 +51,32 @@ def test_knn_matches_brute_force(spark, chunk_rows):
         assert np.allclose(got[int(hid)], exp[i], atol=1e-9), (hid, got[int(hid)], exp[i])
 
 
+def test_nearest_donors_are_searched_once_for_all_columns(monkeypatch):
+    rng = np.random.default_rng(8)
+    donors, rows = (np.round(rng.normal(50, 20, (n, 12)), -1) for n in (900, 200))
+    for values in (donors, rows):
+        values[rng.random(values.shape) < 0.3] = np.nan
+    donors[:, 3] = np.where(np.arange(900) % 150 == 0, donors[:, 3], np.nan)  # hardly any donor has this column
+    ids, key, searched = np.arange(900) * 2, ["qid", "col", "d2", "donor"], []
+    full = impute.nearest_with_value
+    monkeypatch.setattr(impute, "nearest_with_value", lambda *a: searched.append(len(a[4])) or full(*a))
+    found = impute.local_candidates(np.arange(200) * 2, rows, ids, donors, 5).sort_values(key).reset_index(drop=True)
+    assert sum(searched) < np.isnan(rows).sum() / 3
+    every = impute.local_candidates(np.arange(200) * 2, rows, ids, donors, 5, near=900).sort_values(key).reset_index(drop=True)
+    assert found.equals(every)
+
+
+def test_one_neighbour_search_fits_and_applies_the_tabular_preprocessing(spark):
+    values = np.random.default_rng(2).normal(50, 20, (40, 54)).round()
+    rows = [(i, *(None if v < 35 else float(v) for v in row)) for i, row in enumerate(values)]
+    rows = spark.createDataFrame(rows, "hadm_id long, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)).coalesce(1)
+    train = rows.where("hadm_id % 5 != 0")
+    state, scaled = preparation.fit_apply_tabular(train, rows)
+    apart = preparation.fit_tabular(train)
+    assert (state.means, state.ranges, state.cols) == (apart.means, apart.ranges, apart.cols)
+    assert sorted(map(tuple, scaled.collect())) == sorted(map(tuple, preparation.apply_tabular(apart, rows).collect()))
+
+
 def test_minmax_worked_example(spark):
     train = spark.createDataFrame([(1, 2.0, 3.0), (2, 4.0, 3.0), (3, 6.0, 3.0)], "hadm_id long, a double, b double")
     df = spark.createDataFrame([(9, 8.0, 3.0)], "hadm_id long, a double, b double")
