@@ -112,6 +112,17 @@ def test_frequent_shingles_are_counted_over_all_documents(spark):
     assert dict(zip(keys.tolist(), counts.tolist())) == expected(40)
 
 
+def test_copies_dealt_by_several_tasks_count_once():
+    rng = random.Random(9)
+    passage = prose(rng, 8)
+    texts = pa.record_batch([pa.array([f"{passage} {prose(rng, 3)}" for _ in range(4)])], ["text"])
+    none = np.zeros(0, np.uint64)
+    dealt = list(shingle_join.sketches(1, 1, none, none.astype(np.uint8))(iter([texts])))
+    once, often = (shingle_join.sharing(shingle_join.PAIRED)(pa.Table.from_batches(dealt * times)) for times in (1, 6))
+    assert once.num_rows and all(once["paired"].to_pylist())
+    assert often.equals(once)
+
+
 def test_near_duplicates_refuse_lower_similarity(spark):
     with pytest.raises(ValueError):
         shingle_join.near_duplicates(documents(spark, []), percent=50)
