@@ -51,6 +51,21 @@ def test_knn_matches_brute_force(spark, chunk_rows):
         assert np.allclose(got[int(hid)], exp[i], atol=1e-9), (hid, got[int(hid)], exp[i])
 
 
+def test_rows_to_impute_come_in_small_blocks():
+    assert impute.block_counts(100_000, 40_000, 20_000) == (20, 2)
+    assert impute.block_counts(0, 0, 3) == (1, 1)
+
+
+def test_distances_in_tiles_equal_direct_ones():
+    rng = np.random.default_rng(6)
+    rows, donors = rng.normal(0, 9, (5, 4)), rng.normal(0, 9, (23, 4))
+    for values in (rows, donors):
+        values[rng.random(values.shape) < 0.4] = np.nan
+    donors[3] = np.nan
+    found = impute.nan_euclidean_sq(rows, impute.donor_terms(donors), tile=7)
+    assert np.allclose(found, [impute.exact_sq(row, donors) for row in rows]) and np.isinf(found[:, 3]).all()
+
+
 def test_nearest_donors_are_searched_once_for_all_columns(monkeypatch):
     rng = np.random.default_rng(8)
     donors, rows = (np.round(rng.normal(50, 20, (n, 12)), -1) for n in (900, 200))
