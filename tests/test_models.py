@@ -183,3 +183,12 @@ def test_fits_read_small_tables_in_one_partition(spark, monkeypatch):
     assert sorted(r.id for r in few.collect()) == list(range(500))
     monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
     assert models.few_partitions(rows).rdd.getNumPartitions() == 6
+
+
+def test_folds_are_added_without_broadcasting_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "few_partitions", lambda rows: rows)
+    train = spark.createDataFrame([(i, [float(i)]) for i in range(6)], "hadm_id long, features array<double>")
+    folds = spark.range(5_000).selectExpr("id AS hadm_id", "CAST(id % 2 AS int) AS fold")
+    rows = models.with_folds(train, folds)
+    assert {(r.hadm_id, r.fold) for r in rows.collect()} == {(i, i % 2) for i in range(6)}
+    assert "BuildLeft" not in rows._jdf.queryExecution().executedPlan().toString()
