@@ -192,3 +192,11 @@ def test_folds_are_added_without_broadcasting_training_rows(spark, monkeypatch):
     rows = models.with_folds(train, folds)
     assert {(r.hadm_id, r.fold) for r in rows.collect()} == {(i, i % 2) for i in range(6)}
     assert "BuildLeft" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calibration_folds_are_fitted_on_few_partitions(spark, monkeypatch):
+    fit, partitions = models.fit, []
+    monkeypatch.setattr(models, "fit", lambda rows, *args: partitions.append(rows.rdd.getNumPartitions()) or fit(rows, *args))
+    rows = _toy_rows(spark).repartition(8)
+    assert len(calibration.fit_calibrated(rows, "logistic", "mort_target", k=2).folds) == 2
+    assert partitions == [1, 1]
