Read raw events once when their status is found (ingest_clinical_events)

Symptom: Each write of accepted or quarantined events scanned its whole event table twice, once for rows with an admission and once for rows without.
Evidence: Over 3.9 million lab and chart events the query read 19.63 million rows: four scans of each table, and the written rows once more.
Fix: Events without an admission stay in the same join and use their row_id as its key, which still spreads them over all tasks; their status does not depend on a match.
Effect: at 1 GB of input CPU 499 -> 424 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1594 -> 1417 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 13.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 129 -> 129 MB; with hot keys, at 1 GB of input CPU 463 -> 413 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.16 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -41,12 +41,11 @@ def event_status(
     unknown_item (item not in the dictionary), out_of_range (outside the
     item's inclusive range).  All columns of the event are kept.
     """
-    known_adm = admissions.select("hadm_id", F.lit(True).alias("_adm")).dropDuplicates(["hadm_id"])
+    known_adm = admissions.select(F.col("hadm_id").alias("_place"), F.lit(True).alias("_adm")).dropDuplicates(["_place"])
     dic = items.select("itemid", F.col("min").alias("_min"), F.col("max").alias("_max"), F.lit(True).alias("_item"))
-    # Rows without an admission would all meet in one task of the join.
-    placed = events.where(F.col("hadm_id").isNotNull()).join(known_adm, "hadm_id", "left")
-    unplaced = events.where(F.col("hadm_id").isNull()).withColumn("_adm", F.lit(None).cast("boolean"))
-    e = placed.unionByName(unplaced).join(dic, "itemid", "left")
+    # Rows without an admission would all meet in one task of the join, so their row_id stands in for the key.
+    placed = events.withColumn("_place", F.coalesce("hadm_id", "row_id")).join(known_adm, "_place", "left")
+    e = placed.join(dic, "itemid", "left")
     v = F.col("valuenum")
     status = F.when(F.col("hadm_id").isNull() | F.col("_adm").isNull(), "no_admission")
     if has_error_column:
@@ -58,5 +57,5 @@ def event_status(
         .otherwise("ok")
     )
     return e.withColumn("status", status).withColumn("source_table", F.lit(source_table)).drop(
-        "_adm", "_item", "_min", "_max"
+        "_place", "_adm", "_item", "_min", "_max"
     )
