Search for the positives of hard negatives once (op13_hard_negatives)

Symptom: The search for each anchor's positives ran twice, once to ask for negatives and once more to join the negatives with their positives.
Evidence: Over 51,282 vectors three searches ran where two are needed; the repeated one took 4 seconds of task time in a stage of its own.
Fix: The search for negatives hands on the positive that each negative belongs to, so the join and its second search are gone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 203 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3898 -> 1860 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 158 -> 91 s, peak JVM execution memory of a task 295 -> 295 MB; with hot keys, at 0.6 GB of input CPU 180 -> 152 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -131,8 +131,9 @@ def negatives_in(k: int, percent: int) -> Callable[[Block, dict], Iterator[tuple
         bands = [(-(-percent * high // 100), high) for high in {p["score"] for p in anchor["positives"]} if high >= 0]
         found = block.best(anchor["v"], block.labels != anchor["label"], k, bands) if bands else []
         for (_, high), (rows, scores) in zip(bands, found):
-            for row, score in zip(rows, scores):
-                yield anchor["vec_id"], anchor["copy"], high, block.ids[row], score
+            for positive in (p for p in anchor["positives"] if p["score"] == high):
+                for row, score in zip(rows, scores):
+                    yield anchor["vec_id"], anchor["copy"], positive["rank"], positive["positive_id"], high, block.ids[row], score
 
     return search
 
@@ -177,10 +178,10 @@ def hard_negatives(vectors: DataFrame, every: int = 100, positives: int = 5, neg
 
     anchor = ["vec_id", "copy"]
     near = first(searched(rows.where(asked), positives_in(positives), [*anchor, "positive_id", "score"]), anchor, "positive_id", positives)
-    near = near.groupBy(*anchor).agg(F.collect_list(F.struct("positive_id", "score")).alias("positives"))
+    near = near.groupBy(*anchor).agg(F.collect_list(F.struct("rank", "positive_id", "score")).alias("positives"))
     anchors = rows.where(asked).join(near, anchor)
-    found = searched(anchors, negatives_in(negatives, percent), [*anchor, "positive_score", "negative_id", "score"])
-    found = first(found, [*anchor, "positive_score"], "negative_id", negatives)
-    positive = near.select(*anchor, F.inline("positives")).withColumnRenamed("score", "positive_score")
-    return positive.join(found, [*anchor, "positive_score"]).select(
+    # The search hands on the positives: a join with them afterwards would search for them again.
+    names = [*anchor, "place", "positive_id", "positive_score", "negative_id", "score"]
+    found = first(searched(anchors, negatives_in(negatives, percent), names), [*anchor, "place"], "negative_id", negatives)
+    return found.select(
         F.col("vec_id").alias("anchor_id"), "positive_id", "rank", "negative_id", "positive_score", F.col("score").alias("negative_score"))

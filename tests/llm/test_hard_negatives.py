@@ -52,3 +52,9 @@ def test_few_buckets_are_scored_in_full():
 
 def test_no_vectors_give_no_rows(spark):
     assert hard_negatives.hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_positives_are_searched_once(spark):
+    found = hard_negatives.hard_negatives(spark.createDataFrame([(0, [1.0], 1, 0.5, 1)], SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 2  # one search for positives, one for negatives
