Copy fewer vectors and coordinates while scoring hard negatives (op13_hard_negatives)

Symptom: The search spent most of its Python time on copying arrays, not on scores.
Evidence: In a profile over 12,800 vectors and 513 anchors, each bucket fetched its candidates' coordinates twice and copied their vectors by index arrays (33 microseconds for 920 vectors; take needs 11), and joining short lists with np.r_ took a quarter of the negatives' search.
Fix: Coordinates are fetched once, vectors are selected with take and lists are joined with concatenate; which vectors are ruled out or scored stays the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 203 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3898 -> 1860 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 158 -> 91 s, peak JVM execution memory of a task 295 -> 295 MB; with hot keys, at 0.6 GB of input CPU 180 -> 152 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -45,14 +45,15 @@ class Bucket:
 
     def feasible(self, direction: np.ndarray, focus: np.ndarray, cosine: float) -> np.ndarray:
         """Rows whose cosine with ``direction`` may reach ``cosine``, by their values in the ``focus`` coordinates."""
-        angle, reach = np.arccos(np.clip(direction[focus], -1, 1)), np.arccos(min(1.0, cosine)) + SLACK
+        angle, reach = np.arccos(np.minimum(1, np.maximum(-1, direction[focus]))), np.arccos(min(1.0, cosine)) + SLACK
         low, high = np.cos(np.minimum(np.pi, angle + reach)) - SLACK, np.cos(np.maximum(0, angle - reach)) + SLACK
         ends = [np.searchsorted(self.values[f], (a, b)) for f, a, b in zip(focus, low, high)]
         shortest = min(range(len(focus)), key=lambda i: ends[i][1] - ends[i][0])
         near = self.order[focus[shortest], slice(*ends[shortest])]
         for i, f in enumerate(focus):
             if i != shortest:
-                near = near[(self.directions[f, near] >= low[i]) & (self.directions[f, near] <= high[i])]
+                values = self.directions[f, near]
+                near = near[(values >= low[i]) & (values <= high[i])]
         return self.rows[near]
 
 
@@ -85,13 +86,14 @@ class Block:
                     break
                 near = bucket.feasible(direction, focus, low / (length * bucket.longest))
             near = near[allowed[near]]
-            scores = (exact[near] @ asked).astype(np.int64)
-            near, scores = near[scores >= low], scores[scores >= low]
+            scores = (exact.take(near, axis=0) @ asked).astype(np.int64)
+            high_enough = scores >= low
+            near, scores = near[high_enough], scores[high_enough]
             for i, (_, high) in enumerate(bands if len(near) else ()):
                 inside = (scores >= least[i]) & (scores <= high)
                 if not inside.any():
                     continue
-                rows, found = np.r_[kept[i][0], near[inside]], np.r_[kept[i][1], scores[inside]]
+                rows, found = np.concatenate([kept[i][0], near[inside]]), np.concatenate([kept[i][1], scores[inside]])
                 top = np.lexsort((self.ids[rows], -found))[:k]
                 kept[i] = rows[top], found[top]
                 if len(top) == k:
