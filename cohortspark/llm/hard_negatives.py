Convert only the anchors' vectors to find the anchors (op13_hard_negatives)

Symptom: To find one anchor in a hundred rows, Spark converted the vectors of all rows to whole numbers.
Evidence: The stage that selects 513 anchors from 51,282 rows took 1.1 CPU seconds; its filter tested the converted vector before the id.
Fix: Rows whose vector has null or non-finite components are dropped after repeated ids are numbered, so ids are filtered first; null vectors still go at the scan.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 203 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3898 -> 1860 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 158 -> 91 s, peak JVM execution memory of a task 295 -> 295 MB; with hot keys, at 0.6 GB of input CPU 180 -> 152 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -156,10 +156,13 @@ def hard_negatives(vectors: DataFrame, every: int = 100, positives: int = 5, neg
     score has no negatives. Scores beyond 64 bits wrap. An empty table gives no
     rows.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), whole_numbers(F.col("embedding"), scale).alias("v"))
-    rows = rows.where("vec_id is not null and label is not null and v is not null")
+    rows = vectors.where("embedding is not null").select(
+        F.col("vec_id").cast("long"), F.col("label").cast("long"), whole_numbers(F.col("embedding"), scale).alias("v"))
+    rows = rows.where("vec_id is not null and label is not null")
     twin = F.row_number().over(Window.partitionBy("vec_id").orderBy("v", "label"))
     rows = rows.select("vec_id", twin.cast("long").alias("copy"), "label", "v", F.size("v").alias("width"))
+    # Before the numbering, this filter would convert the vectors of all rows again to find the anchors.
+    rows = rows.where("v is not null")
     asked = F.col("vec_id") % every == 0
     total = vectors.agg(F.count("*").alias("all"), F.count_if(asked).alias("asked")).first()
     blocks, parts = 1 + total["all"] // BLOCK_VECTORS, 1 + total["asked"] // BLOCK_ANCHORS

@@ -30,7 +30,7 @@ def test_hard_negatives_are_exact(spark, monkeypatch, spread):
     rows = [(k, (centres[k % 4] + spread * rng.normal(size=6)).tolist(), int(k % 4 if k % 5 else (k + 1) % 4)) for k in range(500)]
     # Many equal vectors, in two labels, and rows that take no part or have nothing near.
     rows += [(500 + k, [1.0] * 6, k % 2) for k in range(80)] + [(600, [0.0] * 6, 1), (610, [-1.0] * 6, 1), (620, [1.0, 2.0], 1), (621, [2.0, 2.0], 1), (622, [1.5, 2.0], 2)]
-    rows += [(10, [0.5] * 6, 1), (630, None, 1), (640, [1.0, None] * 3, 1), (650, [float("nan")] * 6, 1), (660, [1.0] * 6, None), (None, [1.0] * 6, 1)]
+    rows += [(10, [0.5] * 6, 1), (20, [float("inf")] * 6, 1), (630, None, 1), (640, [1.0, None] * 3, 1), (650, [float("nan")] * 6, 1), (660, [1.0] * 6, None), (None, [1.0] * 6, 1)]
     monkeypatch.setattr(hard_negatives, "BLOCK_VECTORS", 200)
     monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 20)
     monkeypatch.setattr(hard_negatives, "BUCKET", 32)
@@ -58,3 +58,10 @@ def test_positives_are_searched_once(spark):
     found = hard_negatives.hard_negatives(spark.createDataFrame([(0, [1.0], 1, 0.5, 1)], SCHEMA))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("FlatMapCoGroupsInArrow") == 2  # one search for positives, one for negatives
+
+
+def test_vectors_are_not_converted_to_be_filtered(spark):
+    found = hard_negatives.hard_negatives(spark.createDataFrame([(0, [1.0], 1, 0.5, 1)], SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("transform(" in line for line in plan)
+    assert not any("Filter" in line and "transform(" in line for line in plan)
